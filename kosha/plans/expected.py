@@ -135,3 +135,83 @@ SELECT query_id, result_rank, from_lang_content AS headword, array_to_string(fro
 FROM flat
 """
 )
+
+# White space as Python's str.split() knows it (29 characters), in RE2 syntax.
+_WS = (
+    r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+
+CLEAN_DEFINITIONS = rf"""
+WITH src AS (
+  SELECT DISTINCT id, content FROM dict_entries WHERE lang = 'english' AND content IS NOT NULL
+),
+stripped AS (
+  SELECT id, regexp_replace(regexp_replace(regexp_replace(content, '[\x{{0C80}}-\x{{0CFF}}]', '', 'g'),
+                                           '{_WS}+', ' ', 'g'), '^ | $', '', 'g') AS t
+  FROM src
+),
+kept AS (SELECT id, t FROM stripped WHERE regexp_matches(t, '[a-zA-Z]')),
+parts AS (
+  SELECT id, list_filter(list_transform(string_split(t, ';'),
+                                        lambda p: regexp_replace(p, '^{_WS}+|{_WS}+$', '', 'g')),
+                         lambda p: p <> '') AS ps
+  FROM kept
+)
+SELECT id, (generate_subscripts(ps, 1) - 1)::INTEGER AS pos, regexp_replace(unnest(ps), '\.$', '') AS content
+FROM parts
+"""
+
+EXTRACT_CROSS_REFERENCES = r"""
+WITH src AS (
+  SELECT DISTINCT id, content FROM dict_entries
+  WHERE lang = 'english' AND regexp_matches(content, '[\x{0C80}-\x{0CFF}]')
+),
+toks AS (
+  SELECT id, (generate_subscripts(string_split(content, ' '), 1) - 1) AS pos, unnest(string_split(content, ' ')) AS token
+  FROM src
+)
+SELECT id, pos::INTEGER AS pos, regexp_replace(token, '[^\x{0C80}-\x{0CFF}]', '', 'g') AS term,
+       regexp_replace(token, '[\x{0C80}-\x{0CFF}]', '', 'g') AS rest
+FROM toks WHERE regexp_matches(token, '[\x{0C80}-\x{0CFF}]')
+"""
+
+LOOKUP_BY_PREFIX = """
+WITH t AS (SELECT DISTINCT text FROM search_log WHERE text IS NOT NULL AND text <> '')
+SELECT DISTINCT t.text, e.id AS entry_id, e.lang, e.content
+FROM t JOIN dict_entries e ON lower(substring(e.content, 1, 49)) = lower(substring(t.text, 1, 49))
+"""
+
+LOOKUP_BY_INITIAL = """
+WITH e AS (SELECT DISTINCT initial, id, content, lang FROM dict_entries WHERE initial <> '')
+SELECT initial, id, content, lang,
+       row_number() OVER (PARTITION BY initial ORDER BY content, id)::INTEGER AS position
+FROM e
+"""
+
+LOOKUP_BY_TAGS = """
+SELECT DISTINCT id, content, lang, tags FROM dict_entries WHERE tags = ['fig']
+"""
+
+MATCH_TOKENS = """
+WITH t AS (SELECT DISTINCT text FROM search_log WHERE text IS NOT NULL),
+w AS (
+  SELECT text, list_distinct(list_transform(regexp_extract_all(text, '[A-Za-z]+'), lambda x: lower(x))) AS words
+  FROM t
+),
+e AS (SELECT DISTINCT id, tokens FROM dict_entries)
+SELECT w.text, e.id AS entry_id, len(w.words)::INTEGER AS n_tokens
+FROM w JOIN e ON len(w.words) > 0 AND list_has_all(e.tokens, w.words)
+"""
+
+LATENCY_HISTOGRAM = """
+WITH b AS (
+  SELECT unnest([0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0,
+                 'infinity'::DOUBLE]::DOUBLE[]) AS le
+),
+m AS (SELECT metric, count(*) AS total_count, sum(seconds) AS total_seconds FROM stage_timings GROUP BY metric)
+SELECT m.metric, b.le,
+       (SELECT count(*) FROM stage_timings s WHERE s.metric = m.metric AND s.seconds <= b.le)::BIGINT AS bucket_count,
+       m.total_count::BIGINT AS total_count, m.total_seconds
+FROM m CROSS JOIN b
+"""
