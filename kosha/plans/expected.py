@@ -215,3 +215,169 @@ SELECT m.metric, b.le,
        m.total_count::BIGINT AS total_count, m.total_seconds
 FROM m CROSS JOIN b
 """
+
+CHECK_ROWS = """
+WITH e AS (SELECT DISTINCT * FROM dict_entries),
+r AS (SELECT DISTINCT * FROM dict_relations),
+c AS (SELECT DISTINCT * FROM dict_comments),
+v AS (SELECT DISTINCT * FROM sense_vectors),
+rules AS (
+  SELECT 'dict_entries' AS source_table, id AS row_id, unnest([
+    CASE WHEN id IS NULL THEN 'not_null:id' END, CASE WHEN guid IS NULL THEN 'not_null:guid' END,
+    CASE WHEN content IS NULL THEN 'not_null:content' END, CASE WHEN initial IS NULL THEN 'not_null:initial' END,
+    CASE WHEN weight IS NULL THEN 'not_null:weight' END, CASE WHEN tokens IS NULL THEN 'not_null:tokens' END,
+    CASE WHEN lang IS NULL THEN 'not_null:lang' END, CASE WHEN tags IS NULL THEN 'not_null:tags' END,
+    CASE WHEN phones IS NULL THEN 'not_null:phones' END, CASE WHEN notes IS NULL THEN 'not_null:notes' END,
+    CASE WHEN status IS NULL THEN 'not_null:status' END,
+    CASE WHEN content = '' THEN 'content_empty' END, CASE WHEN lang = '' THEN 'lang_empty' END,
+    CASE WHEN status NOT IN ('pending', 'enabled', 'disabled') THEN 'status_invalid' END]) AS rule
+  FROM e
+  UNION ALL
+  SELECT 'dict_relations', id, unnest([
+    CASE WHEN id IS NULL THEN 'not_null:id' END, CASE WHEN types IS NULL THEN 'not_null:types' END,
+    CASE WHEN tags IS NULL THEN 'not_null:tags' END, CASE WHEN notes IS NULL THEN 'not_null:notes' END,
+    CASE WHEN status IS NULL THEN 'not_null:status' END,
+    CASE WHEN status NOT IN ('pending', 'enabled', 'disabled') THEN 'status_invalid' END])
+  FROM r
+  UNION ALL
+  SELECT 'dict_comments', id, unnest([
+    CASE WHEN id IS NULL THEN 'not_null:id' END, CASE WHEN from_id IS NULL THEN 'not_null:from_id' END,
+    CASE WHEN comments IS NULL THEN 'not_null:comments' END])
+  FROM c
+  UNION ALL
+  SELECT 'sense_vectors', id, unnest([
+    CASE WHEN id IS NULL THEN 'not_null:id' END,
+    CASE WHEN embedding IS NOT NULL AND len(embedding) <> 384 THEN 'dimension' END])
+  FROM v
+)
+SELECT DISTINCT source_table, row_id, rule FROM rules WHERE rule IS NOT NULL
+"""
+
+CHECK_UNIQUE = """
+WITH e AS (SELECT DISTINCT * FROM dict_entries),
+r AS (SELECT DISTINCT * FROM dict_relations),
+c AS (SELECT DISTINCT * FROM dict_comments),
+v AS (SELECT DISTINCT * FROM sense_vectors)
+SELECT 'dict_entries' AS source_table, 'id' AS key_name, id::VARCHAR AS key_value, count(*)::BIGINT AS rows
+FROM e WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'dict_entries', 'guid', guid, count(*) FROM e WHERE guid IS NOT NULL GROUP BY guid HAVING count(*) > 1
+UNION ALL
+SELECT 'dict_relations', 'id', id::VARCHAR, count(*) FROM r WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'dict_relations', 'from_id,to_id', from_id::VARCHAR || ',' || to_id::VARCHAR, count(*)
+FROM r WHERE from_id IS NOT NULL AND to_id IS NOT NULL GROUP BY from_id, to_id HAVING count(*) > 1
+UNION ALL
+SELECT 'dict_comments', 'id', id::VARCHAR, count(*) FROM c WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'sense_vectors', 'id', id::VARCHAR, count(*) FROM v WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+CHECK_REFERENCES = """
+WITH ids AS (SELECT DISTINCT id FROM dict_entries WHERE id IS NOT NULL),
+refs AS (
+  SELECT 'dict_relations' AS source_table, 'from_id' AS source_column, id AS row_id, from_id AS missing_id FROM dict_relations
+  UNION ALL SELECT 'dict_relations', 'to_id', id, to_id FROM dict_relations
+  UNION ALL SELECT 'dict_comments', 'from_id', id, from_id FROM dict_comments
+  UNION ALL SELECT 'dict_comments', 'to_id', id, to_id FROM dict_comments
+  UNION ALL SELECT 'sense_vectors', 'entry_id', id, entry_id FROM sense_vectors
+)
+SELECT DISTINCT * FROM refs WHERE missing_id IS NOT NULL AND missing_id NOT IN (SELECT id FROM ids)
+"""
+
+CASCADE_DELETE = """
+WITH d AS (SELECT DISTINCT id FROM dict_entries WHERE status = 'disabled')
+SELECT DISTINCT 'dict_entries' AS source_table, id AS row_id FROM dict_entries WHERE id IN (SELECT id FROM d)
+UNION
+SELECT DISTINCT 'dict_relations', id FROM dict_relations
+WHERE from_id IN (SELECT id FROM d) OR to_id IN (SELECT id FROM d)
+UNION
+SELECT DISTINCT 'dict_comments', id FROM dict_comments
+WHERE from_id IN (SELECT id FROM d) OR to_id IN (SELECT id FROM d)
+"""
+
+CASCADE_REKEY = """
+WITH k AS (SELECT DISTINCT guid, id FROM dict_entries WHERE guid IS NOT NULL AND id IS NOT NULL),
+m AS (
+  SELECT k.id AS old_id, f.new_id FROM k JOIN (SELECT guid, min(id) AS new_id FROM k GROUP BY guid) f USING (guid)
+  WHERE k.id <> f.new_id
+)
+SELECT DISTINCT 'dict_entries' AS source_table, e.id AS row_id, 'id' AS column_name, m.old_id, m.new_id
+FROM dict_entries e JOIN m ON e.id = m.old_id
+UNION
+SELECT DISTINCT 'dict_relations', r.id, 'from_id', m.old_id, m.new_id FROM dict_relations r JOIN m ON r.from_id = m.old_id
+UNION
+SELECT DISTINCT 'dict_relations', r.id, 'to_id', m.old_id, m.new_id FROM dict_relations r JOIN m ON r.to_id = m.old_id
+UNION
+SELECT DISTINCT 'dict_comments', c.id, 'from_id', m.old_id, m.new_id FROM dict_comments c JOIN m ON c.from_id = m.old_id
+UNION
+SELECT DISTINCT 'dict_comments', c.id, 'to_id', m.old_id, m.new_id FROM dict_comments c JOIN m ON c.to_id = m.old_id
+"""
+
+SNAPSHOT_ENTRIES = """
+SELECT DISTINCT id, guid, content, initial, weight, tokens, lang, tags, phones, notes, status, created_at, updated_at
+FROM dict_entries
+"""
+
+# A finite decimal number and a bracketed list of them, in RE2 syntax.
+_NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+_PARSED_DUMPS = rf"""
+cells AS (
+  SELECT file, line, trim(coalesce(id, ''), ' ') AS id_cell, coalesce(embedding, '') AS emb_cell, content
+  FROM vector_dumps
+),
+checked AS (
+  SELECT *,
+    CASE
+      WHEN NOT (id_cell = '' OR (regexp_full_match(id_cell, '[+-]?[0-9]+') AND TRY_CAST(id_cell AS BIGINT) IS NOT NULL))
+        THEN 'id_format'
+      WHEN emb_cell <> '' AND NOT regexp_full_match(emb_cell, '\[ *{_NUM}(?: *, *{_NUM})* *\]') THEN 'embedding_format'
+      WHEN emb_cell <> '' AND len(string_split(emb_cell[2:-2], ',')) <> 384 THEN 'embedding_length'
+    END AS rule
+  FROM cells
+),
+accepted AS (
+  SELECT file, line, TRY_CAST(nullif(id_cell, '') AS BIGINT) AS entry_id,
+         CASE WHEN emb_cell <> '' THEN list_transform(string_split(emb_cell[2:-2], ','), lambda x: trim(x, ' ')::FLOAT) END AS embedding,
+         content
+  FROM checked WHERE rule IS NULL
+)
+"""
+
+LOAD_VECTOR_DUMPS = f"""
+WITH {_PARSED_DUMPS}
+SELECT file, line,
+       (SELECT coalesce(max(id), 0) FROM sense_vectors) + row_number() OVER (ORDER BY file, line) AS id,
+       entry_id, embedding, content
+FROM accepted
+"""
+
+EXACT_TOPK = f"""
+WITH {_PARSED_DUMPS},
+p AS (
+  SELECT embedding::DOUBLE[] AS e FROM probe_vectors
+  WHERE query_id = (SELECT min(query_id) FROM probe_vectors) AND {_VALID.format(dim=384)}
+),
+v AS (
+  SELECT file, line, entry_id, embedding::DOUBLE[] AS e FROM accepted
+  WHERE entry_id IS NOT NULL AND {_VALID.format(dim=384)}
+),
+s AS (
+  SELECT v.file, v.line, v.entry_id,
+         list_dot_product(p.e, v.e) / (sqrt(list_dot_product(p.e, p.e)) * sqrt(list_dot_product(v.e, v.e))) AS relatedness
+  FROM p CROSS JOIN v
+),
+r AS (SELECT *, row_number() OVER (ORDER BY relatedness DESC, file, line) AS hit_rank FROM s)
+SELECT hit_rank::INTEGER AS hit_rank, entry_id, file, line, relatedness FROM r WHERE hit_rank <= 10
+"""
+
+# Token count of the default hashing model: word runs of the lower-cased
+# text plus its start and end markers.
+ESTIMATE_EMBEDDING_COST = f"""
+WITH frag AS ({CLEAN_DEFINITIONS})
+SELECT count(*)::BIGINT AS fragments,
+       coalesce(sum(len(regexp_extract_all(lower(content), '[\\p{{L}}\\p{{M}}\\p{{N}}]+')) + 2), 0)::BIGINT AS tokens,
+       coalesce(sum(len(regexp_extract_all(lower(content), '[\\p{{L}}\\p{{M}}\\p{{N}}]+')) + 2), 0)::DOUBLE / 1000.0 * 0.0001 AS cost_usd
+FROM frag
+"""

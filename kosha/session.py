@@ -82,3 +82,28 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``kosha`` package importable on the Python workers (once per context).
+
+    Kernels and UDFs refer to functions of this package, which workers import
+    by name; zipping the package and adding it with ``addPyFile`` lets
+    executors that have no copy of it run them.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_kosha_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="kosha-pyfiles-"), "kosha.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    sc._kosha_shipped = True

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kosha import schemas
+from kosha.session import ship_package
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -16,6 +17,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema (no inference)."""
+    ship_package(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
