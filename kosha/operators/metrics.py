@@ -16,7 +16,12 @@ def histogram_aggregates(bounds=DEFAULT_BOUNDS) -> list[Column]:
     cols = [
         F.count_if(F.col("seconds") <= F.lit(float(b))).alias(f"_le_{i}") for i, b in enumerate(bounds)
     ]
-    cols += [F.count(F.lit(1)).alias("total_count"), F.sum("seconds").alias("total_seconds")]
+    # Summed as decimals so the total does not depend on the order rows
+    # arrive in (or on how a stream splits them into micro-batches).
+    cols += [
+        F.count(F.lit(1)).alias("total_count"),
+        F.sum(F.col("seconds").cast("decimal(38,18)")).alias("total_seconds"),
+    ]
     return cols
 
 

@@ -43,7 +43,15 @@ def write_vector_dump(vectors: DataFrame, path: str, with_content: bool = False)
     cols = [F.col("id").cast("string").alias("id"), vector_text(F.col("embedding")).alias("embedding")]
     if with_content:
         cols.append(F.col("content"))
-    vectors.select(*cols).write.mode("errorifexists").option("header", True).csv(path)
+    (
+        vectors.select(*cols)
+        .write.mode("errorifexists")
+        .option("header", True)
+        # Text is stored as is: no trimming, and empty text stays distinct from null.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
@@ -56,6 +64,8 @@ def read_vector_dump(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.schema(DUMP_SCHEMA)
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
         .withColumn("file", F.regexp_extract(F.input_file_name(), r"([^/]+/[^/]+)$", 1))
         .withColumn("_seq", F.monotonically_increasing_id())
