@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kosha.functions.embedding import Embedder
-from kosha.operators.ranking import ordinal_within
+from kosha.operators.ranking import ordinal_by_buckets
 
 # Price the embedding service charges, in dollars per 1,000 tokens; the
 # estimate applies it whichever model is chosen.
@@ -19,12 +19,20 @@ def sample_fragments(fragments: DataFrame, n: int | None, seed: int = 0) -> Data
     Every fragment gets a seeded pseudo-random key (a hash of seed, id and
     position) and the ``n`` smallest keys are kept, so each fragment has the
     same chance and a seed repeats its draw.  The cut is a distributed
-    numbering, not a collect.  ``n`` of ``None`` or 0 keeps every fragment.
+    numbering over order-preserving buckets of the key (a shift of the
+    uniform 64-bit hash, sized for a few thousand rows per bucket), not a
+    collect or a global sort.  ``n`` of ``None`` or 0 keeps every fragment.
     """
     if not n:
         return fragments
+    total = fragments.count()
+    if n >= total:
+        return fragments
+    shift = max(0, 64 - max(1, (total // 4096)).bit_length())
     keyed = fragments.withColumn("_key", F.xxhash64(F.lit(int(seed)), F.col("id"), F.col("pos")))
-    ranked = ordinal_within(keyed, [], [F.col("_key").asc(), F.col("id").asc(), F.col("pos").asc()], "_draw")
+    ranked = ordinal_by_buckets(
+        keyed, [], "_key", "_draw", bucket=F.shiftright(F.col("_key"), shift), tiebreak=["id", "pos"]
+    )
     return ranked.where(F.col("_draw") <= F.lit(int(n))).drop("_key", "_draw")
 
 

@@ -55,3 +55,40 @@ def ordinal_within(
 def ordinal_bounded(df: DataFrame, keys: list[str], order: list[Column], name: str = "ordinal") -> DataFrame:
     """Plain window numbering, for groups known to stay small."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def ordinal_by_buckets(
+    df: DataFrame,
+    prefix: list[str],
+    number: str,
+    name: str = "ordinal",
+    bucket_width: int = 1 << 16,
+    bucket: Column | None = None,
+    tiebreak: list[str] = (),
+) -> DataFrame:
+    """Table-wide ``row_number`` in order of ``(*prefix, number)``.
+
+    ``number`` is an integral column, unique within each ``prefix`` value
+    (a line number, a generated id).  Rows are cut into order-preserving
+    buckets ``(*prefix, number div bucket_width)``; each bucket is numbered
+    on its own (bounded by ``bucket_width`` rows) and shifted by the row
+    count of all earlier buckets, taken from a table with one row per
+    bucket.  Nothing is sampled or materialised, so a recomputed task
+    reproduces its numbers.  ``bucket`` may replace the default bucket
+    expression (it must be monotone in ``number``); ``tiebreak`` columns
+    order rows with equal ``number``.
+    """
+    if bucket is None:
+        bucket = F.floor(F.col(number) / F.lit(bucket_width)).cast("long")
+    keyed = df.withColumn("_bucket", bucket)
+    order_cols = [*prefix, "_bucket"]
+    within = [F.col(number).asc()] + [F.col(c).asc() for c in tiebreak]
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy(*order_cols).orderBy(*within)))
+    sizes = keyed.groupBy(*order_cols).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*[F.col(c).asc() for c in order_cols]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*order_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (
+        local.join(offsets, order_cols, "inner")
+        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
+        .drop("_bucket", "_local", "_offset")
+    )

@@ -13,11 +13,12 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kosha.operators.ranking import ordinal_within
+from kosha.operators.ranking import ordinal_by_buckets
 
-# A finite decimal number, optionally signed, optionally with an exponent.
+# A finite decimal number, optionally signed, optionally with an exponent,
+# with optional spaces around it (one element of a vector list).
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-VECTOR_TEXT = rf"\A\[ *{NUMBER}(?: *, *{NUMBER})* *\]\z"
+ELEMENT_TEXT = rf"\A *{NUMBER} *\z"
 ENTRY_ID_TEXT = r"\A[+-]?[0-9]+\z"
 
 DUMP_SCHEMA = "id string, embedding string, content string"
@@ -66,11 +67,14 @@ def read_vector_dump(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        # An unquoted empty cell is null and a quoted one ("") the empty
+        # string; a control character as the null token keeps them apart.
+        .option("nullValue", "\u0001")
         .csv(path)
         .withColumn("file", F.regexp_extract(F.input_file_name(), r"([^/]+/[^/]+)$", 1))
         .withColumn("_seq", F.monotonically_increasing_id())
     )
-    numbered = ordinal_within(raw, ["file"], [F.col("_seq").asc()], "_n")
+    numbered = ordinal_by_buckets(raw, ["file"], "_seq", "_n")
     return numbered.select(
         "file", (F.col("_n") + F.lit(1)).cast("long").alias("line"), "id", "embedding", "content"
     )
@@ -90,7 +94,13 @@ def parse_dump_rows(rows: DataFrame, dim: int = 384) -> DataFrame:
     id_num = id_cell.try_cast("bigint")
     id_ok = (id_cell == F.lit("")) | (id_cell.rlike(ENTRY_ID_TEXT) & id_num.isNotNull())
     emb_empty = emb_cell == F.lit("")
-    emb_shape = emb_cell.rlike(VECTOR_TEXT)
+    # Brackets around comma-separated numbers, each element checked on its
+    # own: short matches, no backtracking over the whole list.
+    emb_shape = (
+        emb_cell.startswith("[")
+        & emb_cell.endswith("]")
+        & F.forall(parts, lambda x: x.rlike(ELEMENT_TEXT))
+    )
     emb_len = F.size(parts) == F.lit(dim)
     rule = (
         F.when(~id_ok, F.lit("id_format"))
@@ -118,7 +128,7 @@ def load_vector_dumps(rows: DataFrame, existing_vectors: DataFrame, dim: int = 3
     parsed = parse_dump_rows(rows, dim)
     max_id = existing_vectors.agg(F.max("id")).first()[0] or 0
     accepted = parsed.where(F.col("rule").isNull())
-    numbered = ordinal_within(accepted, [], [F.col("file").asc(), F.col("line").asc()], "_n")
+    numbered = ordinal_by_buckets(accepted, ["file"], "line", "_n")
     out = numbered.select(
         "file",
         "line",
