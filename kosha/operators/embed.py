@@ -66,7 +66,7 @@ def embed_requests(log: DataFrame, embedder: Embedder, endpoint: str = "embed")
     reqs = (
         log.where(F.col("endpoint") == F.lit(endpoint))
         .select("query_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-        .dropDuplicates(["query_id"])
+        .distinct()
     )
     embedded = embed_texts(reqs, embedder, "text", "embedding")
     return embedded.select(

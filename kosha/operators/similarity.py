@@ -336,6 +336,9 @@ def exact_candidates(
     head = _bounded_probe_table(probes, cfg)
     if head is not None:
         return _broadcast_candidates(probes, vectors, key_cols, cfg, probe_table=head)
+    # Probe vectors may come from a costly model; materialise them once
+    # (reliable checkpoint) before counting and replicating them.
+    probes = probes.checkpoint(eager=True)
     n_probes = probes.count()
     n_vectors = vectors.count()
     return _blocked_candidates(probes, vectors, key_cols, cfg, n_probes, n_vectors=n_vectors)
