@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kosha.functions.text import ascii_words, prefix_key
+from kosha.operators.integrity import assign_ids
 from kosha.operators.ranking import ordinal_within
 
 
@@ -59,27 +60,39 @@ def lookup_by_tags(entries: DataFrame, tags: list[str]) -> DataFrame:
 def match_tokens(texts: DataFrame, entries: DataFrame) -> DataFrame:
     """Entries whose stored tokens contain every ASCII word of a text.
 
-    Returns ``text, entry_id, n_tokens``.  Each text is joined only through
-    its rarest word (fewest entries), then the candidates are checked for
-    the remaining words with array functions, so common words never produce
-    a text x entry product larger than the rarest word's posting list.
+    Returns ``text, entry_id, n_tokens``.  Each text is joined to the posting
+    list of its rarest word only (ties: all of the rarest words, which is
+    still exact since a match must contain every word), then candidates are
+    checked for the remaining words with array functions.  Common words thus
+    never produce a text x entry product larger than the rarest word's
+    posting list.  Texts (some are hundreds of words long) are replaced by
+    dense ids before their words are exploded, so only ids and words travel
+    through the shuffles.
     """
     words = texts.select("text", ascii_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    ids = assign_ids(words, ["text"], 0).withColumnRenamed("id", "text_id")
+    keyed = words.join(ids, "text", "inner")
     ents = entries.select(F.col("id").alias("entry_id"), "tokens").where(F.size("tokens") > 0).distinct()
-    postings = ents.select("entry_id", "tokens", F.explode(F.array_distinct("tokens")).alias("word"))
+    postings = ents.select("entry_id", F.explode(F.array_distinct("tokens")).alias("word"))
     freq = postings.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    text_words = words.select("text", "words", F.explode("words").alias("word"))
-    # A word absent from every entry makes the text match nothing (inner join).
-    rarest = (
-        text_words.join(freq, "word", "inner")
-        .groupBy("text", "words")
-        .agg(
-            F.min_by("word", F.struct("df", "word")).alias("word"),
-            F.count(F.lit(1)).alias("_known"),
-        )
-        .where(F.col("_known") == F.size("words"))
+    text_words = keyed.select("text_id", F.explode("words").alias("word")).join(freq, "word", "left")
+    # A word absent from every entry (null df) makes the text match nothing.
+    per_text = (
+        text_words.groupBy("text_id")
+        .agg(F.count("df").alias("_known"), F.count(F.lit(1)).alias("_n"), F.min("df").alias("_min_df"))
+        .where(F.col("_known") == F.col("_n"))
+        .select("text_id", "_min_df")
     )
-    cands = rarest.join(postings, "word", "inner")
-    return cands.where(F.size(F.array_except("words", "tokens")) == 0).select(
-        "text", "entry_id", F.size("words").cast("int").alias("n_tokens")
-    ).distinct()
+    rarest = text_words.join(per_text, "text_id", "inner").where(F.col("df") == F.col("_min_df"))
+    cands = rarest.select("text_id", "word").join(postings, "word", "inner").select("text_id", "entry_id")
+    # A text with more distinct words than an entry has tokens cannot match
+    # it; the remaining pairs stop checking at the first missing word.
+    checked = (
+        cands.join(keyed.select("text_id", "words"), "text_id", "inner")
+        .join(ents, "entry_id", "inner")
+        .where(F.size("words") <= F.size("tokens"))
+        .where(F.forall("words", lambda w: F.array_contains(F.col("tokens"), w)))
+        .select("text_id", "entry_id", F.size("words").cast("int").alias("n_tokens"))
+        .distinct()
+    )
+    return checked.join(ids, "text_id", "inner").select("text", "entry_id", "n_tokens")

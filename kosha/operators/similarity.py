@@ -284,9 +284,12 @@ def _blocked_candidates(
     )
     schema = _output_schema(vectors, key_cols)
     keys = ["_cell", "_pblock", "_vblock"]
+    # An explicit partition count keeps adaptive execution from folding
+    # many compute-heavy block pairs into a few tasks (their bytes are few).
+    n = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        left.groupBy(*keys)
-        .cogroup(right.groupBy(*keys))
+        left.repartition(n, *keys).groupBy(*keys)
+        .cogroup(right.repartition(n, *keys).groupBy(*keys))
         .applyInArrow(_blocked_kernel(key_cols, schema, cfg), schema)
     )
 

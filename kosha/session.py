@@ -15,6 +15,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Coalesce small shuffle partitions only down to 128 KB: several stages
+    # (candidate checks, search fan-out) do much more work per byte than a
+    # scan, and one coalesced task would run them alone.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -31,6 +35,10 @@ def build_session(
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode the driver JVM runs every task; 1 GB (Spark's
+        # default) is too small for eight tasks fanning out nested results.
+        conf["spark.driver.memory"] = "4g"
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
