@@ -268,17 +268,18 @@ def _blocked_candidates(
         p_cell = F.col(cell_col)
         v_cell = F.col(cell_col)
 
+    # Group keys are bigint on both sides, so both hash alike.
     left = probes.select(
-        p_cell.alias("_cell"),
-        F.pmod(F.xxhash64("query_id"), F.lit(p_blocks)).alias("_pblock"),
-        F.explode(F.sequence(F.lit(0), chunks_of_p - 1)).alias("_vblock"),
+        p_cell.cast("long").alias("_cell"),
+        F.pmod(F.xxhash64("query_id"), F.lit(p_blocks)).cast("long").alias("_pblock"),
+        F.explode(F.sequence(F.lit(0).cast("long"), (chunks_of_p - 1).cast("long"))).alias("_vblock"),
         "query_id",
         "embedding",
     )
     right = vectors.select(
-        v_cell.alias("_cell"),
-        F.explode(F.sequence(F.lit(0), F.lit(p_blocks - 1))).alias("_pblock"),
-        F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), chunks_of_v).alias("_vblock"),
+        v_cell.cast("long").alias("_cell"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(p_blocks - 1).cast("long"))).alias("_pblock"),
+        F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), chunks_of_v).cast("long").alias("_vblock"),
         *key_cols,
         "embedding",
     )
