@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from kosha.operators.ranking import ordinal_by_buckets
 
-# A finite decimal number, optionally signed, optionally with an exponent,
-# with optional spaces around it (one element of a vector list).
-NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-ELEMENT_TEXT = rf"\A *{NUMBER} *\z"
+# Characters a dump vector may hold between its brackets.  Over these
+# characters Java's decimal float syntax is exactly "finite decimal number,
+# optional sign, optional exponent": NaN, Infinity, hex and type suffixes need
+# other letters.
+VECTOR_CHARS = r"\A\[[0-9eE+\-. ,]*\]\z"
 ENTRY_ID_TEXT = r"\A[+-]?[0-9]+\z"
 
 DUMP_SCHEMA = "id string, embedding string, content string"
@@ -85,36 +86,38 @@ def parse_dump_rows(rows: DataFrame, dim: int = 384) -> DataFrame:
 
     Adds ``entry_id BIGINT``, ``vector ARRAY<FLOAT>`` and ``rule`` (null when
     the line is accepted, else the first rule it breaks: ``id_format``,
-    ``embedding_format`` or ``embedding_length``).
+    ``embedding_format`` or ``embedding_length``).  Each element is parsed
+    once (``try_cast`` to FLOAT gives the nearest float); the format check
+    is one linear character-class match plus "every element parsed to a
+    finite float".
     """
     id_cell = F.trim(F.coalesce(F.col("id"), F.lit("")), F.lit(" "))
     emb_cell = F.coalesce(F.col("embedding"), F.lit(""))
-    inner = F.regexp_replace(emb_cell, r"\A\[|\]\z", "")
-    parts = F.split(inner, ",", -1)
+    inner = F.substring(emb_cell, 2, F.length(emb_cell) - 2)
     id_num = id_cell.try_cast("bigint")
     id_ok = (id_cell == F.lit("")) | (id_cell.rlike(ENTRY_ID_TEXT) & id_num.isNotNull())
-    emb_empty = emb_cell == F.lit("")
-    # Brackets around comma-separated numbers, each element checked on its
-    # own: short matches, no backtracking over the whole list.
-    emb_shape = (
-        emb_cell.startswith("[")
-        & emb_cell.endswith("]")
-        & F.forall(parts, lambda x: x.rlike(ELEMENT_TEXT))
+    parsed = rows.withColumn(
+        "_elements",
+        F.when(
+            emb_cell.rlike(VECTOR_CHARS),
+            F.transform(F.split(inner, ",", -1), lambda x: F.trim(x, F.lit(" ")).try_cast("float")),
+        ),
     )
-    emb_len = F.size(parts) == F.lit(dim)
+    emb_empty = emb_cell == F.lit("")
+    finite = F.forall("_elements", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    emb_shape = F.col("_elements").isNotNull() & finite
+    emb_len = F.size("_elements") == F.lit(dim)
     rule = (
         F.when(~id_ok, F.lit("id_format"))
         .when(~emb_empty & ~emb_shape, F.lit("embedding_format"))
         .when(~emb_empty & ~emb_len, F.lit("embedding_length"))
     )
-    vector = F.when(
-        ~emb_empty & emb_shape & emb_len,
-        F.transform(parts, lambda x: F.trim(x, F.lit(" ")).cast("float")),
+    return (
+        parsed.withColumn("rule", rule)
+        .withColumn("entry_id", F.when(F.col("rule").isNull() & (id_cell != F.lit("")), id_num))
+        .withColumn("vector", F.when(F.col("rule").isNull() & ~emb_empty, F.col("_elements")))
+        .drop("_elements")
     )
-    entry_id = F.when(id_ok & (id_cell != F.lit("")), id_num)
-    return rows.withColumn("rule", rule).withColumn(
-        "entry_id", F.when(F.col("rule").isNull(), entry_id)
-    ).withColumn("vector", F.when(F.col("rule").isNull(), vector))
 
 
 def load_vector_dumps(rows: DataFrame, existing_vectors: DataFrame, dim: int = 384):
@@ -125,7 +128,9 @@ def load_vector_dumps(rows: DataFrame, existing_vectors: DataFrame, dim: int = 3
     ``(accepted, quarantine)``: accepted has ``file, line, id, entry_id,
     embedding, content``; quarantine has ``file, line, rule``.
     """
-    parsed = parse_dump_rows(rows, dim)
+    # Parsing is the costly part; it runs once, and both the numbering and
+    # the quarantine read the materialised result.
+    parsed = parse_dump_rows(rows, dim).checkpoint(eager=True)
     max_id = existing_vectors.agg(F.max("id")).first()[0] or 0
     accepted = parsed.where(F.col("rule").isNull())
     numbered = ordinal_by_buckets(accepted, ["file"], "line", "_n")
