@@ -13,9 +13,13 @@ JOBS = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", JOBS, ids=[j[0] for j in JOBS])
-def test_search_job_matches_sql(spark, sf001, name, job, sql):
-    assert_same_rows(job(spark, sf001), duckdb_over(sf001), sql)
+def test_search_job_matches_sql(spark, scale, name, job, sql):
+    from conftest import data_dir
+
+    base = data_dir(scale)
+    assert_same_rows(job(spark, base), duckdb_over(base), sql)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
