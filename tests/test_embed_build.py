@@ -213,3 +213,16 @@ def test_rebuild_appends_every_fragment(spark, sf001):
     table = spark.read.parquet(f"{out_dir}/run/vectors")
     assert table.count() == vectors.count() + len(appended)
     assert spark.read.parquet(f"{out_dir}/run/index/centroids").count() == 4
+
+
+def test_semantic_search_from_full_index_equals_exact(spark, sf0001, tmp_path):
+    from kosha.operators.ann import build_ann_index
+
+    d = Dictionary.load(spark, sf0001)
+    requests = search_requests(read_table(spark, sf0001, "search_log"))
+    index = build_ann_index(d.vectors, 4, seed=2, path=str(tmp_path / "index"))
+    exact = semantic_search(requests, d, MODEL)
+    approx = semantic_search(requests, d, MODEL, index=index, nprobe=index.num_cells)
+    assert sorted(map(repr, approx.collect())) == sorted(map(repr, exact.collect()))
+    partial = semantic_search(requests, d, MODEL, index=index, nprobe=1)
+    assert set(partial.columns) == set(exact.columns)
