@@ -93,17 +93,19 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the ``kosha`` package importable on the Python workers (once per context).
+    """Make the ``kosha`` package importable on local Python workers (once per context).
 
     Kernels and UDFs refer to functions of this package, which workers import
-    by name; zipping the package and adding it with ``addPyFile`` lets
-    executors that have no copy of it run them.
+    by name.  In local mode the package is zipped and added with
+    ``addPyFile``; on a cluster it is deployed like any dependency
+    (``--py-files`` or the executors' environment), so nothing is written to
+    a machine-local folder there.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
-    if getattr(sc, "_kosha_shipped", False):
+    if getattr(sc, "_kosha_shipped", False) or not _is_local(spark):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="kosha-pyfiles-"), "kosha.zip")

@@ -93,6 +93,7 @@ def test_dump_round_trip_is_exact(spark):
 
 
 def test_dump_rules(spark):
+    # Dump lines made up for the test, most of them deliberately malformed.
     good = "[" + ", ".join(["0.5"] * 383 + ["-1e-05"]) + "]"
     cases = [
         ("f", 2, " 12", good, None),  # leading space in the id is trimmed

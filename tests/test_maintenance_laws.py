@@ -52,6 +52,7 @@ def test_import_laws(spark, sf001):
 
 
 def test_cascade_cases(spark):
+    # Tables made up for the test.
     entries = spark.createDataFrame([(1,), (2,), (10,), (11,)], "id bigint")
     relations = spark.createDataFrame(
         [(100, 1, 10), (101, 2, 11), (103, 2, 10), (104, 1, None), (104, 1, None)], "id bigint, from_id bigint, to_id bigint"
@@ -75,6 +76,7 @@ def test_cascade_cases(spark):
 
 
 def test_check_cases(spark):
+    # Rows made up for the test, each breaking a known rule.
     entries = spark.createDataFrame(
         [(1, "g", "", "english", "archived"), (2, "g", "x", "", "Enabled"), (2, "h", "x", "", "Enabled")],
         "id bigint, guid string, content string, lang string, status string",

@@ -21,6 +21,7 @@ VECTORS = "id bigint, entry_id bigint, embedding array<float>"
 
 @pytest.fixture(scope="module")
 def small_dictionary(spark):
+    # A small dictionary made up for the test, with hand-worked expected results.
     entries = spark.createDataFrame(
         [
             (1, "ಕಿವಿ", "kannada", ["kivi"], "g1", "enabled"),
