@@ -42,6 +42,7 @@ from kosha.functions.vectors import (
     arrow_list_to_matrix,
     is_valid_vector,
 )
+from kosha.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -162,35 +163,53 @@ def _broadcast_candidates(
     cell_col: str | None = None,
 ) -> DataFrame:
     spark = vectors.sparkSession
+    ship_package(spark)
     if probe_table is None:
         probe_table = probes.select("query_id", "embedding").toArrow()
     qids, Q = _probe_matrix(probe_table, cfg.dim)
-    bc = spark.sparkContext.broadcast((qids, Q, probe_cells))
+    by_cell = None
+    if probe_cells is not None:
+        # Inverted lists: for every cell, the probes that probe it.
+        by_cell = {}
+        for j, row in enumerate(probe_cells):
+            for cell in row:
+                by_cell.setdefault(int(cell), []).append(j)
+        by_cell = {c: np.asarray(v, dtype=np.int64) for c, v in by_cell.items()}
+    bc = spark.sparkContext.broadcast((qids, Q, by_cell))
     schema = _output_schema(vectors, key_cols)
     k, dim, margin, budget = cfg.k, cfg.dim, cfg.margin, cfg.score_budget_bytes
     cols = list(dict.fromkeys(key_cols + ["embedding"] + ([cell_col] if cell_col else [])))
 
+    def emit(batch, rows, probes, vi, qi, sc, qids_):
+        take = pa.array(rows[vi])
+        arrays = [pa.array(qids_[probes[qi]], type=pa.int64())]
+        arrays += [batch.column(c).take(take) for c in key_cols]
+        arrays.append(pa.array(sc, type=pa.float64()))
+        return pa.RecordBatch.from_arrays(arrays, names=schema.fieldNames())
+
     def run(batches):
-        qids_, Q_, cells_ = bc.value
+        qids_, Q_, by_cell_ = bc.value
+        everyone = np.arange(len(qids_), dtype=np.int64)
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             V = arrow_list_to_matrix(batch.column("embedding"), dim)
-            allowed_fn = None
-            if cells_ is not None:
+            if by_cell_ is None:
+                groups = [(np.arange(len(V)), everyone)]
+            else:
+                # Each vector is scored only against the probes of its cell.
                 vcell = batch.column(cell_col).to_numpy(zero_copy_only=False)
-
-                def allowed_fn(lo, hi, vcell=vcell):
-                    return (vcell[:, None, None] == cells_[None, lo:hi, :]).any(axis=2)
-
-            vi, qi, sc = select_candidates(Q_, V, k, margin, budget, allowed_fn)
-            if len(vi) == 0:
-                continue
-            take = pa.array(vi)
-            arrays = [pa.array(qids_[qi], type=pa.int64())]
-            arrays += [batch.column(c).take(take) for c in key_cols]
-            arrays.append(pa.array(sc, type=pa.float64()))
-            yield pa.RecordBatch.from_arrays(arrays, names=schema.fieldNames())
+                groups = []
+                for cell in np.unique(vcell):
+                    probes = by_cell_.get(int(cell))
+                    if probes is not None:
+                        groups.append((np.nonzero(vcell == cell)[0], probes))
+            for rows, probes in groups:
+                Qsub = Q_ if probes is everyone else Q_[probes]
+                Vsub = V if len(rows) == len(V) else V[rows]
+                vi, qi, sc = select_candidates(Qsub, Vsub, k, margin, budget)
+                if len(vi):
+                    yield emit(batch, rows, probes, vi, qi, sc, qids_)
 
     return vectors.select(*cols).mapInArrow(run, schema)
 
@@ -251,6 +270,7 @@ def _blocked_candidates(
     ``probes`` may carry ``cell_col`` (one row per probed cell); ``vectors``
     then carries its own cell.  Without cells everything is one cell.
     """
+    ship_package(probes.sparkSession)
     p_blocks = max(1, math.ceil(n_probes / cfg.probes_per_block))
     if cell_col is None:
         v_blocks = max(1, math.ceil((n_vectors or 0) / cfg.vectors_per_block))

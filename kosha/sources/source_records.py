@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kosha import schemas
 from kosha.operators.integrity import apply_defaults, assign_ids
+from kosha.session import ship_package
 
 
 def _empty_strings():
@@ -38,6 +39,7 @@ def read_source_yaml(spark: SparkSession, path: str) -> DataFrame:
     """
     import pandas as pd
 
+    ship_package(spark)
     records = spark.read.option("lineSep", "\n- ").text(path)
 
     def parse(batches):
