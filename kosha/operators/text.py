@@ -16,6 +16,35 @@ from kosha.functions.text import (
 )
 
 
+def filter_language(entries: DataFrame, lang: str) -> DataFrame:
+    """``id, content`` of the entries written in ``lang`` (matched exactly);
+    identical repeated rows count once."""
+    return (
+        entries.where(F.col("lang") == F.lit(lang))
+        .where(F.col("content").isNotNull())
+        .select("id", "content")
+        .distinct()
+    )
+
+
+def filter_has_latin(df: DataFrame, column: str = "text") -> DataFrame:
+    """Rows whose ``column`` holds at least one ASCII letter."""
+    return df.where(has_latin_letter(F.col(column)))
+
+
+def explode_fragments(df: DataFrame, column: str = "text") -> DataFrame:
+    """One row per cleaned sense of ``column``: ``id, pos, content``."""
+    return df.select("id", F.posexplode(split_senses(F.col(column))).alias("pos", "content")).select(
+        "id", F.col("pos").cast("int").alias("pos"), "content"
+    )
+
+
+def flag_script(entries: DataFrame, block: str = KANNADA_BLOCK) -> DataFrame:
+    """Entries with a ``has_script`` flag: does the content hold a character
+    of the script block?"""
+    return entries.withColumn("has_script", has_script(F.col("content"), block))
+
+
 def clean_definitions(
     entries: DataFrame, lang: str = "english", block: str = KANNADA_BLOCK
 ) -> DataFrame:
@@ -27,17 +56,10 @@ def clean_definitions(
     0.  Everything is a narrow projection: no shuffle beyond removing
     identical repeated rows.
     """
-    cleaned = (
-        entries.where(F.col("lang") == F.lit(lang))
-        .where(F.col("content").isNotNull())
-        .select("id", "content")
-        .distinct()
-        .select("id", normalize_whitespace(strip_script(F.col("content"), block)).alias("text"))
-        .where(has_latin_letter(F.col("text")))
-    )
-    return cleaned.select("id", F.posexplode(split_senses(F.col("text"))).alias("pos", "content")).select(
-        "id", F.col("pos").cast("int").alias("pos"), "content"
+    stripped = filter_language(entries, lang).select(
+        "id", normalize_whitespace(strip_script(F.col("content"), block)).alias("text")
     )
+    return explode_fragments(filter_has_latin(stripped, "text"), "text")
 
 
 def extract_cross_references(
@@ -49,11 +71,7 @@ def extract_cross_references(
     character of ``block`` gives its script characters (``term``) and the
     remaining characters (``rest``), with the token's 0-based position.
     """
-    src = (
-        entries.where((F.col("lang") == F.lit(lang)) & has_script(F.col("content"), block))
-        .select("id", "content")
-        .distinct()
-    )
+    src = filter_language(entries, lang).where(has_script(F.col("content"), block))
     tokens = src.select("id", F.posexplode(F.split(F.col("content"), " ", -1)).alias("pos", "token"))
     return tokens.where(has_script(F.col("token"), block)).select(
         "id",

@@ -53,3 +53,10 @@ def test_cleaning_cases(spark):
     for i, (_, want) in enumerate(CLEANING_CASES):
         assert [c for _, c in sorted(got.get(i, []))] == want, CLEANING_CASES[i]
     assert 99 not in got
+
+
+def test_flag_script(spark):
+    from kosha.operators.text import flag_script
+
+    df = spark.createDataFrame([(1, "ಪದ word"), (2, "word"), (3, "ēḷŋ")], "id bigint, content string")
+    assert {r.id: r.has_script for r in flag_script(df).collect()} == {1: True, 2: False, 3: False}
