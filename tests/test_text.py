@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from compare import assert_same_rows, duckdb_over
@@ -60,3 +62,53 @@ def test_flag_script(spark):
 
     df = spark.createDataFrame([(1, "ಪದ word"), (2, "word"), (3, "ēḷŋ")], "id bigint, content string")
     assert {r.id: r.has_script for r in flag_script(df).collect()} == {1: True, 2: False, 3: False}
+
+
+# The 29 white-space characters of the cleaning rules.
+WHITESPACE_CHARS = (
+    [chr(c) for c in range(0x09, 0x0E)]
+    + [chr(c) for c in range(0x1C, 0x21)]
+    + ["\u0085", "\u00a0", "\u1680"]
+    + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+)
+
+
+def _model_fragments(text):
+    """The cleaning rules, step by step, on one string."""
+    kept = "".join(ch for ch in text if not 0x0C80 <= ord(ch) <= 0x0CFF)
+    words, current = [], ""
+    for ch in kept:
+        if ch in WHITESPACE_CHARS:
+            if current:
+                words.append(current)
+            current = ""
+        else:
+            current += ch
+    if current:
+        words.append(current)
+    collapsed = " ".join(words)
+    if not any("a" <= ch <= "z" or "A" <= ch <= "Z" for ch in collapsed):
+        return []
+    out = []
+    for part in collapsed.split(";"):
+        part = part.strip(" ")
+        if part:
+            out.append(part[:-1] if part.endswith(".") else part)
+    return out
+
+
+ALPHABET = WHITESPACE_CHARS + list("ab;.. ;Z9") + ["\u0c85", "\u0c82", "\u200c", "\u0113", "\U0001f642"]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet=ALPHABET, max_size=25), min_size=1, max_size=60))
+def test_cleaning_matches_the_rules(spark, texts):
+    assert len(set(WHITESPACE_CHARS)) == 29
+    rows = [(i, t, "english") for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id bigint, content string, lang string")
+    got = {}
+    for r in clean_definitions(df).collect():
+        got.setdefault(r.id, []).append((r.pos, r.content))
+    for i, t in enumerate(texts):
+        assert [c for _, c in sorted(got.get(i, []))] == _model_fragments(t), repr(t)
