@@ -30,10 +30,10 @@ def test_text_job_matches_sql(spark, scale, name, job, sql):
 
 CLEANING_CASES = [
     ("one; two.", ["one", "two"]),
-    ("ಅಂಕ  word x", ["word x"]),
+    ("ಅಂಕ  word\u00a0x", ["word x"]),
     ("a\x1fb", ["a b"]),
     ("aಅb", ["ab"]),
-    ("ಅ‌ಕ b", ["‌ b"]),
+    ("ಅ\u200cಕ b", ["\u200c b"]),
     ("ಅಂಕ 12", []),
     ("ēḷŋ", []),
     ("a; 2; .", ["a", "2", ""]),
@@ -41,7 +41,7 @@ CLEANING_CASES = [
     ("end .", ["end "]),
     (" ;;a;; ", ["a"]),
     ("a; a", ["a", "a"]),
-    ("x　 y;\u0085z ", ["x y", "z"]),
+    ("x\u3000 y;\u0085z\u205f", ["x y", "z"]),
 ]
 
 
