@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kosha.session import reliable_checkpoint
+
 
 def ordinal_within(
     df: DataFrame,
@@ -38,9 +40,9 @@ def ordinal_within(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_exprs = [F.col(k).asc() for k in keys] + list(order)
     ranged = df.repartitionByRange(n, *sort_exprs).withColumn("_piece", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*keys, "_piece").orderBy(*order))
-    ).checkpoint(eager=True)
+    local = reliable_checkpoint(
+        ranged.withColumn("_local", F.row_number().over(Window.partitionBy(*keys, "_piece").orderBy(*order)))
+    )
     sizes = local.groupBy(*keys, "_piece").agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -42,7 +42,7 @@ from kosha.functions.vectors import (
     arrow_list_to_matrix,
     is_valid_vector,
 )
-from kosha.session import ship_package
+from kosha.session import reliable_checkpoint, ship_package
 
 
 @dataclass(frozen=True)
@@ -362,7 +362,7 @@ def exact_candidates(
         return _broadcast_candidates(probes, vectors, key_cols, cfg, probe_table=head)
     # Probe vectors may come from a costly model; materialise them once
     # (reliable checkpoint) before counting and replicating them.
-    probes = probes.checkpoint(eager=True)
+    probes = reliable_checkpoint(probes)
     n_probes = probes.count()
     n_vectors = vectors.count()
     return _blocked_candidates(probes, vectors, key_cols, cfg, n_probes, n_vectors=n_vectors)

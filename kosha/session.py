@@ -117,3 +117,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(target)
     sc._kosha_shipped = True
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Makes sure a checkpoint folder is configured first (see
+    :func:`ensure_checkpoint_dir`), so the first job of a fresh session can
+    checkpoint too.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosha.operators.ranking import ordinal_by_buckets
+from kosha.session import reliable_checkpoint
 
 # Characters a dump vector may hold between its brackets.  Over these
 # characters Java's decimal float syntax is exactly "finite decimal number,
@@ -130,7 +131,7 @@ def load_vector_dumps(rows: DataFrame, existing_vectors: DataFrame, dim: int = 3
     """
     # Parsing is the costly part; it runs once, and both the numbering and
     # the quarantine read the materialised result.
-    parsed = parse_dump_rows(rows, dim).checkpoint(eager=True)
+    parsed = reliable_checkpoint(parse_dump_rows(rows, dim))
     max_id = existing_vectors.agg(F.max("id")).first()[0] or 0
     accepted = parsed.where(F.col("rule").isNull())
     numbered = ordinal_by_buckets(accepted, ["file"], "line", "_n")
