@@ -151,3 +151,17 @@ def test_ordinal_within_matches_window(spark):
             want[r[2]] = i
     assert {r.id: r.n for r in got.collect()} == want
     assert math.isclose(len(want), 400)
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a.csv", "b.csv", "c.csv"]), st.integers(0, 5000)), min_size=1, max_size=300, unique=True),
+    st.sampled_from([1, 7, 64, 1 << 16]),
+)
+def test_bucket_numbering_matches_a_sort(spark, rows, width):
+    from kosha.operators.ranking import ordinal_by_buckets
+
+    df = spark.createDataFrame(rows, "file string, line bigint")
+    got = {(r.file, r.line): r.n for r in ordinal_by_buckets(df, ["file"], "line", "n", bucket_width=width).collect()}
+    want = {key: i for i, key in enumerate(sorted(rows), start=1)}
+    assert got == want
