@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from kosha.llm.components import connected_components
+from kosha.llm.narrowing import only_documents
 from kosha.llm.words import as_longs, hash_words, mix, shingle, text_slices
 from kosha.session import reliable_checkpoint, scratch_dir, ship_package
 
@@ -222,28 +223,32 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     shared = (
         placed.groupBy("region")
         .agg(
-            F.min("fingerprint").alias("pivot"),
+            F.min("fingerprint").alias("first"),
             F.max("fingerprint").alias("last"),
             F.count("*").alias("n"),
             F.sum(F.xxhash64("fingerprint").cast("decimal(38,0)")).alias("members"),
         )
-        .where("pivot <> last")
-        # Regions with the same members need to be joined only once.
-        .groupBy("pivot", "last", "n", "members")
-        .agg(F.min("region").alias("region"))
+        .where("first <> last")
     )
-    members = reliable_checkpoint(placed.join(shared.select("region", "pivot", "n"), "region").distinct())
+    members = reliable_checkpoint(placed.join(shared, "region").distinct())
+    # The original of a family of copies shares regions with most of them, which
+    # makes it the pivot that settles most pairs.
+    central = members.groupBy("fingerprint").agg(F.sum("n").alias("company"))
+    pivots = members.join(central, "fingerprint").groupBy("region", "members").agg(F.max_by("fingerprint", "company").alias("pivot"))
+    # Regions with the same members need to be joined only once.
+    pivots = pivots.groupBy("members").agg(F.min_by("region", "region").alias("region"), F.min_by("pivot", "region").alias("pivot"))
+    members = reliable_checkpoint(members.select("region", "fingerprint", "n").join(pivots.select("region", "pivot"), "region"))
 
     wanted = members.select("fingerprint").distinct().join(texts, "fingerprint")
+    wanted = reliable_checkpoint(wanted)
     sets = (
-        docs.select("doc_id", "text")
+        only_documents(docs.select("doc_id", "text"), wanted.select(F.col("first_id").alias("doc_id")))
         .join(wanted.select(F.col("first_id").alias("doc_id"), F.col("fingerprint").alias("wanted")), "doc_id")
         .select("wanted", _shingles(width)("text").alias("s"))
-        .where("wanted = s.fingerprint")
-        .select("s.*")
     )
-    sets.write.parquet(f"{path}/sets")
-    sets = spark.read.parquet(f"{path}/sets")
+    sets.select("wanted", "s.*").write.parquet(f"{path}/sets")
+    # Filtering only now keeps the optimizer from hashing all texts below the join.
+    sets = spark.read.parquet(f"{path}/sets").where("wanted = fingerprint").select("fingerprint", "shingles")
 
     to_pivot = members.where("fingerprint <> pivot").select(F.col("fingerprint").alias("a"), F.col("pivot").alias("b"))
     links = reliable_checkpoint(_links(to_pivot.distinct(), sets, percent))

@@ -13,12 +13,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def all_matches(text: Column, pattern: str) -> Column:
+def all_matches(text: Column, pattern: str | Column) -> Column:
     """The matched strings, leftmost first and not overlapping."""
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
-def places(text: Column, pattern: str) -> Column:
+def places(text: Column, pattern: str | Column) -> Column:
     """Each match as ``start``, ``end`` (code points from 0, end exclusive) and ``value``.
 
     The stretches between matches are cut out once, so a start is a running
@@ -27,7 +27,7 @@ def places(text: Column, pattern: str) -> Column:
     kind = "array<struct<start: int, end: int, value: string>>"
 
     def running(matches: Column) -> Column:
-        pairs = F.zip_with(F.slice(F.split(text, pattern), F.lit(1), F.size(matches)), matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+        pairs = F.zip_with(F.slice(F.split(text, F.lit(pattern)), F.lit(1), F.size(matches)), matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
         start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"))
 
         def step(state: Column, pair: Column) -> Column:
