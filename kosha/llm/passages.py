@@ -134,23 +134,25 @@ def _equal_words(left: np.ndarray, right: np.ndarray) -> int:
 
 
 def _extension(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
-    """How far two stretches stay alike from their start, and how many words are equal."""
-    size = min(len(left), len(right), MARGIN)
-    equal = left[:size] == right[:size]
-    gain = np.cumsum(np.where(equal, 1, -3))
-    if not size or gain.max() <= 0:
-        return 0, 0
-    reach = int(gain.argmax()) + 1
-    return reach, int(equal[:reach].sum())
+    """How far two stretches stay alike from their start, and how many words are equal.
+
+    A different word costs as much as three equal ones gain.
+    """
+    reach = matching = 0
+    while True:
+        size = min(len(left) - reach, len(right) - reach, MARGIN)
+        equal = left[reach : reach + size] == right[reach : reach + size]
+        gain = np.cumsum(np.where(equal, 1, -3))
+        if not size or gain.max() <= 0:
+            return reach, matching
+        step = int(gain.argmax()) + 1
+        reach, matching = reach + step, matching + int(equal[:step].sum())
 
 
 def align(own: np.ndarray, source: np.ndarray, at: list[int], source_at: list[int]) -> tuple[int, int, int, int, float]:
     """Align one chain: start and length in both texts, and the share of equal words."""
     before, equal_before = _extension(own[: at[0]][::-1], source[: source_at[0]][::-1])
     after, equal_after = _extension(own[at[-1] :], source[source_at[-1] :])
-    while after == MARGIN:  # the last stretch was alike to its end, so go on
-        at, source_at = [*at, at[-1] + MARGIN], [*source_at, source_at[-1] + MARGIN]
-        after, equal_after = _extension(own[at[-1] :], source[source_at[-1] :])
     equal = equal_before + equal_after
     for i in range(len(at) - 1):
         equal += _equal_words(own[at[i] : at[i + 1]], source[source_at[i] : source_at[i + 1]])
