@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 from functools import lru_cache
-from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -26,7 +25,7 @@ from kosha.session import ship_package
 
 MARK = "▁"
 REMEMBERED = 600_000
-REMEMBERED_CHARACTERS = 1 << 28
+REMEMBERED_BYTES = 1 << 31
 
 
 def piece_scores(scores: list[float]) -> list[float]:
@@ -40,6 +39,10 @@ def piece_scores(scores: list[float]) -> list[float]:
     return scores
 
 
+def _pack(*ids: int) -> bytes:
+    return np.array(ids, dtype=np.int32).tobytes()
+
+
 class PieceCoder:
     """The vocabulary of one model, with the words already split."""
 
@@ -51,71 +54,75 @@ class PieceCoder:
         self.byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         if not all(processor.is_byte(i) for i in self.byte_ids):
             raise ValueError("the vocabulary has no byte pieces, so it can't encode every text")
-        self.pieces = {processor.id_to_piece(i): (scores[i], (i,)) for i in plain if MARK not in processor.id_to_piece(i)[1:]}
-        lengths: dict[str, set[int]] = {}
-        for piece in self.pieces:
-            if len(piece) > 2:
-                lengths.setdefault(piece[-3:], set()).add(len(piece))
-        # Possible lengths of a longer piece by its last three characters.
-        self.lengths = {ending: tuple(sorted(found)) for ending, found in lengths.items()}
+        # Tries of the pieces that begin a word and of all others: a node maps the next
+        # character to a node, and None to the score and packed id of a piece that ends there.
+        self.first: dict = {}
+        self.inner: dict = {}
+        for i in plain:
+            piece = processor.id_to_piece(i)
+            if MARK not in piece[1:]:
+                node = self.first if piece[0] == MARK else self.inner
+                for character in piece:
+                    node = node.setdefault(character, {})
+                node[None] = (scores[i], _pack(i))
         self.byte_score = min(scores.values(), default=0.0) - 1.0
         self.output = [b""] * len(ids)
         for i in plain:
             self.output[i] = processor.id_to_piece(i).replace(MARK, " ").encode()
         for byte, i in enumerate(self.byte_ids):
             self.output[i] = bytes([byte])
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         self.remembered = 0
 
-    def split(self, words: list[str]) -> dict[str, tuple[int, ...]]:
+    def split(self, words: list[str]) -> dict[str, bytes]:
         """The best pieces of each word, mark included; words are distinct and sorted."""
         found, previous = {}, ""
-        pieces, lengths = self.pieces, self.lengths
-        byte_score, byte_ids = self.byte_score, self.byte_ids
-        # Entry i: best score of the first i characters, where its last piece starts, and that piece.
-        score, start, last = [0.0], [0], [()]
+        inner, byte_score, byte_ids = self.inner, self.byte_score, self.byte_ids
+        # Entry i: best score of the first i characters, where its last piece starts, that
+        # piece, and the pieces still growing there, by start.
+        score, start, last, growing = [0.0], [0], [b""], [[(0, self.first)]]
         for word in words:
             marked = MARK + word
             kept = len(commonprefix((previous, marked)))
-            del score[kept + 1 :], start[kept + 1 :], last[kept + 1 :]
-            for end in range(kept + 1, len(marked) + 1):
-                character, begin = marked[end - 1], end - 1
-                piece = pieces.get(character)
-                # A mark inside a word is a character of the text, not a space.
-                if piece is None or (character == MARK and begin):
-                    spelled = character.encode() if begin else b" "
-                    best, origin, ids = score[begin] + byte_score * len(spelled), begin, tuple(byte_ids[b] for b in spelled)
-                else:
-                    best, origin, ids = score[begin] + piece[0], begin, piece[1]
-                for length in (2, *lengths.get(marked[end - 3 : end], ())) if begin else ():
-                    begin = end - length
-                    if begin < 0:
-                        break
-                    piece = pieces.get(marked[begin:end])
-                    if piece is not None:
-                        total = score[begin] + piece[0]
-                        if total > best and (begin == 0 or marked[begin] != MARK):
-                            best, origin, ids = total, begin, piece[1]
+            del score[kept + 1 :], start[kept + 1 :], last[kept + 1 :], growing[kept + 1 :]
+            for end in range(kept, len(marked)):
+                character = marked[end]
+                best, origin, ids, alive = -math.inf, end, None, []
+                for begin, node in growing[end]:
+                    node = node.get(character)
+                    if node is not None:
+                        alive.append((begin, node))
+                        piece = node.get(None)
+                        if piece is not None and score[begin] + piece[0] > best:
+                            best, origin, ids = score[begin] + piece[0], begin, piece[1]
+                if character not in inner or ids is None:
+                    # A mark inside a word is a character of the text, not a space.
+                    spelled = character.encode() if end else b" "
+                    total = score[end] + byte_score * len(spelled)
+                    if total > best:
+                        best, origin, ids = total, end, _pack(*(byte_ids[byte] for byte in spelled))
+                alive.append((end + 1, inner))
                 score.append(best)
                 start.append(origin)
                 last.append(ids)
+                growing.append(alive)
             path, end = [], len(marked)
             while end:
                 path.append(last[end])
                 end = start[end]
-            found[word] = tuple(chain.from_iterable(reversed(path)))
+            path.reverse()
+            found[word] = b"".join(path)
             previous = marked
         return found
 
-    def encode(self, texts: list[str | None]) -> list[list[int] | None]:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of every text as packed 32-bit integers; none for null and empty texts."""
         rows = [text.split(" ") if text else () for text in texts]
         known = self.known
         known.update(self.split(sorted(set().union(*rows).difference(known))))
-        encoded = [
-            None if text is None else list(chain.from_iterable(map(known.__getitem__, row))) for text, row in zip(texts, rows)
-        ]
-        self.remembered += sum(map(len, chain.from_iterable(rows)))
-        if len(known) > REMEMBERED or self.remembered > REMEMBERED_CHARACTERS:
+        encoded = [b"".join(map(known.__getitem__, row)) for row in rows]
+        self.remembered += sum(map(len, encoded))
+        if len(known) > REMEMBERED or self.remembered > REMEMBERED_BYTES:
             self.known, self.remembered = {}, 0
         return encoded
 
@@ -134,10 +141,9 @@ def _encoder(model: bytes):
         coder, parts = _coder(model), []
         for part in text_slices(texts):
             rows = coder.encode(part.to_pylist())
-            ends = np.cumsum([0] + [len(row or ()) for row in rows], dtype=np.int32)
-            values = np.fromiter(chain.from_iterable(row or () for row in rows), dtype=np.int32, count=ends[-1])
-            missing = pa.array([row is None for row in rows])
-            parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values), mask=missing))
+            ends = np.cumsum([0] + [len(row) // 4 for row in rows], dtype=np.int32)
+            values = np.frombuffer(b"".join(rows), dtype=np.int32)
+            parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values), mask=part.is_null()))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encode
@@ -146,8 +152,11 @@ def _encoder(model: bytes):
 def _decoder(model: bytes):
     @arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        coder = _coder(model)
-        return pa.array((None if row.as_py() is None else coder.decode(row.as_py()) for row in rows), pa.string())
+        coder, missing = _coder(model), rows.is_null().to_pylist()
+        ends, first = rows.offsets.to_pylist(), rows.offsets[0].as_py() if len(rows.offsets) else 0
+        ids = rows.flatten().to_numpy(zero_copy_only=False).tolist()
+        texts = (coder.decode(ids[a - first : b - first]) for a, b in zip(ends, ends[1:]))
+        return pa.array((None if null else text for null, text in zip(missing, texts)), pa.string())
 
     return decode
 
