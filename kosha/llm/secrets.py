@@ -26,6 +26,7 @@ MASK = "[REDACTED]"
 
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<start: int, place: int, end: int, kind: string>>"
+BACKOFF = 10.0  # samples that the single-character frequencies count for
 _FIRST, _CODES = 33, 94
 
 
@@ -50,7 +51,8 @@ def fit_markov_contrast(samples: DataFrame) -> MarkovContrast:
 
     Pair counts are summed over all samples; the table they end in has one
     entry per pair of visible ASCII characters.  Nulls and pairs with other
-    characters are ignored.  Pairs without samples count as equally likely.
+    characters are ignored.  A pair with few samples falls back to how common its
+    second character is.
     """
     pairs = samples.where("length(value) > 1 and is_random is not null").select(
         F.col("is_random").cast("boolean").alias("is_random"),
@@ -63,13 +65,12 @@ def fit_markov_contrast(samples: DataFrame) -> MarkovContrast:
     )
     logs = []
     for column in ("random", "ordinary"):
-        table = [0.5] * (_CODES * _CODES)
+        table = [[0.0] * _CODES for _ in range(_CODES)]
         for row in counts:
-            table[(ord(row.pair[0]) - _FIRST) * _CODES + ord(row.pair[1]) - _FIRST] += row[column]
-        for start in range(0, len(table), _CODES):
-            total = sum(table[start : start + _CODES])
-            table[start : start + _CODES] = [math.log(n / total) for n in table[start : start + _CODES]]
-        logs.append(table)
+            table[ord(row.pair[0]) - _FIRST][ord(row.pair[1]) - _FIRST] = float(row[column])
+        single = [1.0 + sum(column) for column in zip(*table)]
+        single = [n / sum(single) for n in single]
+        logs.append([math.log((n + BACKOFF * share) / (sum(row) + BACKOFF)) for row in table for n, share in zip(row, single)])
     return MarkovContrast([a - b for a, b in zip(*logs)])
 
 
