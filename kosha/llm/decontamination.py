@@ -9,6 +9,8 @@ document length.  Every candidate is verified on exact shingle sets.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +21,6 @@ from kosha.llm.words import hash_words, shingle, text_slices
 from kosha.session import reliable_checkpoint, ship_package
 
 ORDERS = 24
-TABLE_BITS = 20
 BLOCK_BYTES = 32 << 20
 LEAKS = "array<struct<item_id: long, containment: double>>"
 
@@ -44,20 +45,30 @@ class ItemIndex:
     def ranks(self, shingles: np.ndarray, order: int) -> np.ndarray:
         return ((shingles >> np.uint64(32)).astype(np.uint32) ^ self.offsets[order]) * self.factors[order]
 
-    def _lowest(self, members: list[int]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each order: a bit per hash prefix, the sorted lowest hashes and their items."""
+    def _lowest(self, members: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each order: the sorted lowest hashes and their items."""
         found = []
         for order in range(ORDERS):
             lowest = np.array([self.ranks(self.items[m][1], order).min() for m in members], dtype=np.uint32)
             by_rank = np.argsort(lowest, kind="stable")
-            table = np.zeros(1 << TABLE_BITS, dtype=bool)
-            table[lowest >> np.uint32(32 - TABLE_BITS)] = True
-            found.append((table, lowest[by_rank], np.array(members)[by_rank]))
+            found.append((lowest[by_rank], np.array(members)[by_rank]))
         return found
 
+    @cached_property
+    def tables(self) -> tuple[np.uint32, dict[tuple[int, int], np.ndarray]]:
+        """Which hash prefixes occur, by size and order; built where it is used, never sent."""
+        bits = min(22, len(self.items).bit_length() + 8)
+        shift, tables = np.uint32(32 - bits), {}
+        for size, lowest in self.sizes.items():
+            for order, (ranks, _) in enumerate(lowest):
+                tables[size, order] = np.zeros(1 << bits, dtype=bool)
+                tables[size, order][ranks >> shift] = True
+        return shift, tables
+
     def candidates(self, shingles: np.ndarray, row_ends: np.ndarray) -> np.ndarray:
         """(row, item) pairs for which a window of the row agrees with the item."""
         found = [np.empty((0, 2), dtype=np.int64)]
+        shift, tables = self.tables
         for order in range(ORDERS):
             blocks, step = self.ranks(shingles, order), 1
             for size, lowest in self.sizes.items():
@@ -70,10 +81,10 @@ class ItemIndex:
                 windows = np.concatenate((blocks, np.full(span - 1, 0xFFFFFFFF, dtype=np.uint32)))
                 count = len(blocks)
                 lowest_in = windows[:count]
-                for shift in range(1, span):
-                    lowest_in = np.minimum(lowest_in, windows[shift : shift + count])
-                table, ranks, members = lowest[order]
-                places = np.flatnonzero(table[lowest_in >> np.uint32(32 - TABLE_BITS)])
+                for step_on in range(1, span):
+                    lowest_in = np.minimum(lowest_in, windows[step_on : step_on + count])
+                ranks, members = lowest[order]
+                places = np.flatnonzero(tables[size, order][lowest_in >> shift])
                 left = np.searchsorted(ranks, lowest_in[places], side="left")
                 right = np.searchsorted(ranks, lowest_in[places], side="right")
                 hits = right - left

@@ -58,6 +58,11 @@ def shingle_set(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.unique(shingle(hashes, min(width, len(hashes))))
 
 
+def fingerprint(shingles: np.ndarray) -> np.uint64:
+    """A hash of a whole shingle set."""
+    return np.sum(mix(shingles ^ np.uint64(len(shingles))), dtype=np.uint64)
+
+
 def _shingle_sets(texts: pa.Array, width: int):
     for part in text_slices(texts):
         hashes, bounds = hash_words(part)
@@ -86,7 +91,7 @@ def _describe(width: int, orders: int, regions: int):
         counts, prints, keys, ends, profiles = [], [], [], [0], []
         for found in _shingle_sets(texts, width):
             counts.append(len(found))
-            prints.append(np.sum(mix(found ^ np.uint64(len(found))), dtype=np.uint64))
+            prints.append(fingerprint(found))
             if len(found):
                 lowest = _lowest_shingles(found, factors, offsets).astype(np.uint64).reshape(regions, orders)
                 keys.append(mix(np.sum(mix(lowest + (places << np.uint64(32))), axis=1, dtype=np.uint64)))
@@ -110,17 +115,15 @@ def _describe(width: int, orders: int, regions: int):
 def _shingles(width: int):
     @arrow_udf("fingerprint long, shingles array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
-        sets = list(_shingle_sets(texts, width))
-        prints = [np.sum(mix(s ^ np.uint64(len(s))), dtype=np.uint64) for s in sets]
-        ends = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
-        values = np.concatenate(sets) if sets else np.empty(0, np.uint64)
-        return pa.StructArray.from_arrays(
-            [
-                pa.array(as_longs(np.array(prints, dtype=np.uint64))),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(as_longs(values))),
-            ],
-            names=["fingerprint", "shingles"],
-        )
+        parts = []
+        for part in text_slices(texts):
+            sets = list(_shingle_sets(part, width))
+            prints = np.array([fingerprint(found) for found in sets], dtype=np.uint64)
+            ends = np.concatenate(([0], np.cumsum([len(found) for found in sets]))).astype(np.int32)
+            values = pa.ListArray.from_arrays(pa.array(ends), pa.array(as_longs(np.concatenate(sets))))
+            parts.append(pa.StructArray.from_arrays([pa.array(as_longs(prints)), values], names=["fingerprint", "shingles"]))
+        kind = pa.struct([("fingerprint", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+        return pa.concat_arrays([part.cast(kind) for part in parts]) if parts else pa.array([], kind)
 
     return shingles
 
