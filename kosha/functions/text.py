@@ -65,5 +65,9 @@ def ascii_words(c: Column) -> Column:
 
 
 def prefix_key(c: Column, length: int = 49) -> Column:
-    """Lower-cased first ``length`` characters (code points), for prefix lookups."""
-    return F.lower(F.substring(c, 1, length))
+    """Lower-cased first ``length`` characters (code points), for prefix lookups.
+
+    Each character is mapped alone: a sigma at a word's end and a dotted capital
+    I, which lower-casing whole words treats specially, match in either case.
+    """
+    return F.lower(F.translate(F.substring(c, 1, length), "Σİ", "σi"))

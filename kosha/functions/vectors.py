@@ -41,8 +41,12 @@ def cosine_distance(a: Column, b: Column) -> Column:
 
 
 def is_valid_vector(vec: Column, dim: int = DEFAULT_DIM) -> Column:
-    """Non-null, exactly ``dim`` elements and a non-zero norm."""
-    return vec.isNotNull() & (F.size(vec) == F.lit(dim)) & (squared_norm(vec) > F.lit(0.0))
+    """Non-null, exactly ``dim`` elements and a finite, non-zero norm.
+
+    NaN sorts above every number, so the upper bound excludes it too.
+    """
+    norm = squared_norm(vec)
+    return vec.isNotNull() & (F.size(vec) == F.lit(dim)) & (norm > F.lit(0.0)) & (norm < F.lit(float("inf")))
 
 
 # ---------------------------------------------------------------------------

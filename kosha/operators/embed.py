@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kosha.functions.embedding import Embedder
 from kosha.operators.ranking import ordinal_by_buckets
+from kosha.session import scratch_dir
 
 # Price the embedding service charges, in dollars per 1,000 tokens; the
 # estimate applies it whichever model is chosen.
@@ -93,9 +94,12 @@ def embed_fragments_with_service(fragments: DataFrame, embedder: Embedder, max_c
 
     Distinct texts are spread over ``max_concurrency`` partitions, which caps
     the number of tasks calling the service at once; each task sends its
-    texts in the embedder's batch size.
+    texts in the embedder's batch size.  The vectors are stored before they are
+    used, so that the service is paid once however often the result is read.
     """
     texts = fragments.select(F.col("content").alias("_text")).distinct().repartition(max_concurrency)
-    vectors = texts.select("_text", embedder.embed(F.col("_text")).alias("embedding"))
+    path = scratch_dir(fragments.sparkSession, "service-vectors")
+    texts.select("_text", embedder.embed(F.col("_text")).alias("embedding")).write.parquet(path)
+    vectors = fragments.sparkSession.read.parquet(path)
     joined = fragments.join(vectors, fragments["content"].eqNullSafe(vectors["_text"]), "inner")
     return joined.select("id", "pos", F.lit(embedder.label).alias("model"), "embedding")

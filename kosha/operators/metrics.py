@@ -18,9 +18,13 @@ def histogram_aggregates(bounds=DEFAULT_BOUNDS) -> list[Column]:
     ]
     # Summed as decimals so the total does not depend on the order rows
     # arrive in (or on how a stream splits them into micro-batches).
+    # Infinite and NaN observations have no decimal form and are added after.
+    finite = F.abs("seconds") < F.lit(float("inf"))
+    exact = F.sum(F.when(finite, F.col("seconds")).cast("decimal(38,18)")).cast("double")
+    other = F.sum(F.when(~finite, F.col("seconds")))
     cols += [
         F.count(F.lit(1)).alias("total_count"),
-        F.sum(F.col("seconds").cast("decimal(38,18)")).alias("total_seconds"),
+        F.when(other.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + other).alias("total_seconds"),
     ]
     return cols
 

@@ -31,6 +31,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,8 +55,8 @@ class SearchConfig:
     # Largest probe matrix (rows x dim x 8 bytes) shipped to every task.
     broadcast_bytes: int = 64 << 20
     # Block sizes of the blocked path.
-    probes_per_block: int = 2048
-    vectors_per_block: int = 65536
+    probes_per_block: int = 32768
+    vectors_per_block: int = 32768
     # Memory for one score matrix inside a task.
     score_budget_bytes: int = 32 << 20
     # Candidates within this distance of the k-th best score are kept, so
@@ -76,48 +77,73 @@ def select_candidates(
     k: int,
     margin: float = 1e-9,
     budget_bytes: int = 32 << 20,
-    allowed_fn=None,
+    order: np.ndarray | None = None,
 ):
-    """Candidate (vector, probe) pairs and their exact cosine scores.
-
-    For every probe (row of ``Q``) keeps the rows of ``V`` whose score is at
-    least the probe's k-th best score minus ``margin``.  ``allowed_fn(lo, hi)``
-    may return an ``(len(V), hi - lo)`` boolean mask restricting which vectors
-    a probe may match.  Returns ``(vector_index, probe_index, score)``.
+    """The k best vectors of every probe and their exact cosine scores.
+
+    The matrix product picks, for every probe (row of ``Q``), the rows of ``V``
+    whose score is at least the k-th best minus ``margin``.  These are scored
+    again exactly, in slices that fit ``budget_bytes``, and equal scores are
+    decided by ``order`` (the place of each vector among its peers, row order by
+    default).  Returns ``(vector_index, probe_index, score)`` with at most k
+    entries per probe, however many vectors tie.
     """
     m, n = V.shape[0], Q.shape[0]
     if m == 0 or n == 0:
         empty = np.zeros(0, dtype=np.int64)
         return empty, empty, np.zeros(0, dtype=np.float64)
+    order = np.arange(m) if order is None else order
     qn = accurate_norms(Q)
     vn = accurate_norms(V)
     chunk = max(1, int(budget_bytes // max(1, m * 8)))
-    out_v, out_q = [], []
+    rows = max(1, int(budget_bytes // (V.shape[1] * 8)))
+    out = []
     for lo in range(0, n, chunk):
         hi = min(n, lo + chunk)
         S = V @ Q[lo:hi].T
         S /= vn[:, None]
         S /= qn[None, lo:hi]
-        allowed = allowed_fn(lo, hi) if allowed_fn is not None else None
-        if allowed is not None:
-            S[~allowed] = -np.inf
         if m > k:
             kth = np.partition(S, m - k, axis=0)[m - k]
-            mask = S >= (kth - margin)[None, :]
+            vi, qi = np.nonzero(S >= (kth - margin)[None, :])
         else:
-            mask = np.ones(S.shape, dtype=bool)
-        if allowed is not None:
-            mask &= allowed
-        vi, qi = np.nonzero(mask)
-        out_v.append(vi)
-        out_q.append(qi + lo)
-    vi = np.concatenate(out_v)
-    qi = np.concatenate(out_q)
-    dots = accurate_rowsum(V[vi] * Q[qi]) if len(vi) else np.zeros(0)
-    scores = dots / (vn[vi] * qn[qi])
+            vi, qi = np.nonzero(np.ones(S.shape, dtype=bool))
+        qi += lo
+        scores = np.empty(len(vi), dtype=np.float64)
+        for at in range(0, len(vi), rows):
+            v, q = vi[at : at + rows], qi[at : at + rows]
+            scores[at : at + rows] = accurate_rowsum(V[v] * Q[q]) / (vn[v] * qn[q])
+        best = _first_per_probe(qi, scores, order[vi], k)
+        out.append((vi[best], qi[best], scores[best]))
+    vi, qi, scores = (np.concatenate(part) for part in zip(*out))
     return vi.astype(np.int64), qi.astype(np.int64), scores
 
 
+def _first_per_probe(probes: np.ndarray, scores: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
+    """Indices of the k entries of each probe with the highest score, ties by ``order``."""
+    by_probe = np.lexsort((order, -scores, probes))
+    sorted_probes = probes[by_probe]
+    first = np.searchsorted(sorted_probes, sorted_probes, side="left")
+    return by_probe[np.arange(len(by_probe)) - first < k]
+
+
+def key_order(table: pa.Table | pa.RecordBatch, key_cols: list[str]) -> np.ndarray:
+    """Place of each row when sorted by the key columns, ascending with nulls first."""
+    by_key = pc.sort_indices(table, sort_keys=[(c, "ascending") for c in key_cols], null_placement="at_start").to_numpy()
+    order = np.empty(len(by_key), dtype=np.int64)
+    order[by_key] = np.arange(len(by_key))
+    return order
+
+
+def keep_best(found: list[pa.RecordBatch], key_cols: list[str], k: int) -> list[pa.RecordBatch]:
+    """Cut candidates collected over several batches to k per probe."""
+    table = pa.Table.from_batches(found).combine_chunks()
+    best = _first_per_probe(
+        table.column("query_id").to_numpy(), table.column("relatedness").to_numpy(), key_order(table, key_cols), k
+    )
+    return table.take(pa.array(best)).combine_chunks().to_batches()
+
+
 # ---------------------------------------------------------------------------
 # Inputs
 # ---------------------------------------------------------------------------
@@ -190,10 +216,12 @@ def _broadcast_candidates(
     def run(batches):
         qids_, Q_, by_cell_ = bc.value
         everyone = np.arange(len(qids_), dtype=np.int64)
+        found, kept = [], 0
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             V = arrow_list_to_matrix(batch.column("embedding"), dim)
+            order = key_order(batch, key_cols)
             if by_cell_ is None:
                 groups = [(np.arange(len(V)), everyone)]
             else:
@@ -207,9 +235,15 @@ def _broadcast_candidates(
             for rows, probes in groups:
                 Qsub = Q_ if probes is everyone else Q_[probes]
                 Vsub = V if len(rows) == len(V) else V[rows]
-                vi, qi, sc = select_candidates(Qsub, Vsub, k, margin, budget)
+                vi, qi, sc = select_candidates(Qsub, Vsub, k, margin, budget, order[rows])
                 if len(vi):
-                    yield emit(batch, rows, probes, vi, qi, sc, qids_)
+                    found.append(emit(batch, rows, probes, vi, qi, sc, qids_))
+            # Carry the best k of every probe on; cut when twice as many have gathered.
+            if sum(len(part) for part in found) > 2 * max(kept, k * len(qids_)):
+                found = keep_best(found, key_cols, k)
+                kept = sum(len(part) for part in found)
+        if found:
+            yield from keep_best(found, key_cols, k)
 
     return vectors.select(*cols).mapInArrow(run, schema)
 
@@ -232,7 +266,7 @@ def _blocked_kernel(key_cols: list[str], schema: T.StructType, cfg: SearchConfig
             return arrow_schema.empty_table()
         qids, Q = _probe_matrix(left, dim)
         V = arrow_list_to_matrix(right.column("embedding"), dim)
-        vi, qi, sc = select_candidates(Q, V, k, margin, budget)
+        vi, qi, sc = select_candidates(Q, V, k, margin, budget, key_order(right, key_cols))
         take = pa.array(vi, type=pa.int64())
         arrays = [pa.array(qids[qi], type=pa.int64())]
         arrays += [right.column(c).take(take) for c in key_cols]
@@ -339,10 +373,10 @@ def _bounded_probe_table(probes: DataFrame, cfg: SearchConfig) -> pa.Table | Non
     if cfg.path == "blocked":
         return None
     selected = probes.select("query_id", "embedding")
-    if cfg.path == "broadcast":
-        return selected.toArrow()
     limit = max_broadcast_probes(cfg)
     head = selected.limit(limit + 1).toArrow()
+    if cfg.path == "broadcast" and head.num_rows > limit:
+        raise ValueError(f"more than {limit} probes exceed the broadcast budget")
     return head if head.num_rows <= limit else None
 
 
@@ -357,12 +391,12 @@ def exact_candidates(
     ``probes`` needs ``query_id, embedding`` and ``vectors`` ``key_cols`` plus
     ``embedding``; both must already hold only valid vectors.
     """
+    # Probe vectors may come from a costly model; compute them once, before
+    # their number decides how they travel.
+    probes = reliable_checkpoint(probes)
     head = _bounded_probe_table(probes, cfg)
     if head is not None:
         return _broadcast_candidates(probes, vectors, key_cols, cfg, probe_table=head)
-    # Probe vectors may come from a costly model; materialise them once
-    # (reliable checkpoint) before counting and replicating them.
-    probes = reliable_checkpoint(probes)
     n_probes = probes.count()
     n_vectors = vectors.count()
     return _blocked_candidates(probes, vectors, key_cols, cfg, n_probes, n_vectors=n_vectors)
