@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from kosha.llm.components import connected_components
-from kosha.llm.narrowing import only_documents
+from kosha.llm.narrowing import only_documents, without_rows
 from kosha.llm.words import as_longs, hash_words, mix, shingle, text_slices
 from kosha.session import reliable_checkpoint, scratch_dir, ship_package
 
@@ -219,21 +219,19 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .groupBy("fingerprint")
         .agg(F.min("doc_id").alias("first_id"))
     )
-    placed = (
-        described.join(texts.where("first_id is not null").select(F.col("first_id").alias("doc_id"), "fingerprint"), ["doc_id", "fingerprint"], "left_semi")
-        .select("fingerprint", F.explode("regions").alias("region"))
+    copies = (
+        described.where("n_shingles > 0 and doc_id is not null").select("doc_id", "fingerprint")
+        .join(texts, "fingerprint").where("doc_id <> first_id").select("doc_id", "fingerprint")
     )
-    shared = (
-        placed.groupBy("region")
-        .agg(
-            F.min("fingerprint").alias("first"),
-            F.max("fingerprint").alias("last"),
-            F.count("*").alias("n"),
-            F.sum(F.xxhash64("fingerprint").cast("decimal(38,0)")).alias("members"),
-        )
-        .where("first <> last")
+    placed = without_rows(described.where("n_shingles > 0 and doc_id is not null"), copies).select(
+        "fingerprint", F.explode("regions").alias("region")
+    )
+    shared = placed.groupBy("region").agg(F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last"))
+    members = reliable_checkpoint(placed.join(shared.where("first <> last").select("region"), "region").distinct())
+    sizes = members.groupBy("region").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("fingerprint").cast("decimal(38,0)")).alias("members")
     )
-    members = reliable_checkpoint(placed.join(shared, "region").distinct())
+    members = members.join(sizes, "region")
     # The original of a family of copies shares regions with most of them, which
     # makes it the pivot that settles most pairs.
     central = members.groupBy("fingerprint").agg(F.sum("n").alias("company"))

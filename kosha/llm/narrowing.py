@@ -16,3 +16,12 @@ def only_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """
     few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
     return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+
+
+def without_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``table`` that don't agree with one of ``rows`` on all columns of ``rows``.
+
+    Broadcasts under the same bound as ``only_documents``.
+    """
+    few = rows.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return table.join(F.broadcast(rows) if few else rows, rows.columns, "left_anti")

@@ -24,7 +24,7 @@ from kosha.llm.words import text_slices
 from kosha.session import ship_package
 
 MARK = "▁"
-REMEMBERED = 600_000
+REMEMBERED = 150_000
 REMEMBERED_BYTES = 1 << 31
 
 

@@ -16,7 +16,7 @@ from kosha.llm.words import text_slices
 from kosha.session import ship_package
 
 BATCH_BYTES = 4 << 20
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 @lru_cache(maxsize=2)
