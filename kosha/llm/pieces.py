@@ -146,7 +146,8 @@ def _encoder(model: bytes):
             parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values), mask=part.is_null()))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    return encode
+    # Otherwise the optimizer would encode once more for every use of the result.
+    return encode.asNondeterministic()
 
 
 def _decoder(model: bytes):
