@@ -24,7 +24,7 @@ from kosha.llm.words import text_slices
 from kosha.session import ship_package
 
 MARK = "▁"
-REMEMBERED = 150_000
+REMEMBERED = 120_000
 REMEMBERED_BYTES = 1 << 31
 
 
@@ -71,7 +71,9 @@ class PieceCoder:
             self.output[i] = processor.id_to_piece(i).replace(MARK, " ").encode()
         for byte, i in enumerate(self.byte_ids):
             self.output[i] = bytes([byte])
+        # Words split lately, and those of the time before; a word in use moves back to the first.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.remembered = 0
 
     def split(self, words: list[str]) -> dict[str, bytes]:
@@ -118,12 +120,14 @@ class PieceCoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text as packed 32-bit integers; none for null and empty texts."""
         rows = [text.split(" ") if text else () for text in texts]
-        known = self.known
-        known.update(self.split(sorted(set().union(*rows).difference(known))))
+        known, older = self.known, self.older
+        missing = set().union(*rows).difference(known)
+        known.update((word, older[word]) for word in missing if word in older)
+        known.update(self.split(sorted(missing.difference(older))))
         encoded = [b"".join(map(known.__getitem__, row)) for row in rows]
         self.remembered += sum(map(len, encoded))
         if len(known) > REMEMBERED or self.remembered > REMEMBERED_BYTES:
-            self.known, self.remembered = {}, 0
+            self.known, self.older, self.remembered = {}, known, 0
         return encoded
 
     def decode(self, ids: list[int]) -> str:
