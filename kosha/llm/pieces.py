@@ -26,6 +26,7 @@ from kosha.session import ship_package
 MARK = "▁"
 REMEMBERED = 120_000
 REMEMBERED_BYTES = 1 << 31
+DECODED = 1 << 16
 
 
 def piece_scores(scores: list[float]) -> list[float]:
@@ -130,8 +131,9 @@ class PieceCoder:
             self.known, self.older, self.remembered = {}, known, 0
         return encoded
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.output.__getitem__, ids))[1:].decode()
+    def decode(self, ids: np.ndarray) -> str:
+        stretches = (ids[at : at + DECODED].tolist() for at in range(0, len(ids), DECODED))
+        return b"".join(b"".join(map(self.output.__getitem__, stretch)) for stretch in stretches)[1:].decode()
 
 
 @lru_cache(maxsize=2)
@@ -139,27 +141,56 @@ def _coder(model: bytes) -> PieceCoder:
     return PieceCoder(model)
 
 
+class _IdLists:
+    """A column of id lists that grows in one buffer, so a batch is never held twice."""
+
+    def __init__(self):
+        self.ids, self.ends, self.missing = bytearray(), [0], []
+
+    def add(self, row: bytes, missing: bool):
+        self.ids += row
+        self.ends.append(len(self.ids) // 4)
+        self.missing.append(missing)
+
+    def column(self) -> pa.Array:
+        ids = pa.Array.from_buffers(pa.int32(), self.ends[-1], [None, pa.py_buffer(self.ids)])
+        return pa.ListArray.from_arrays(pa.array(self.ends, pa.int32()), ids, mask=pa.array(self.missing, pa.bool_()))
+
+
 def _encoder(model: bytes):
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        coder, parts = _coder(model), []
+        coder, found = _coder(model), _IdLists()
         for part in text_slices(texts):
-            rows = coder.encode(part.to_pylist())
-            ends = np.cumsum([0] + [len(row) // 4 for row in rows], dtype=np.int32)
-            values = np.frombuffer(b"".join(rows), dtype=np.int32)
-            parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values), mask=part.is_null()))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            values = part.to_pylist()
+            for text, row in zip(values, coder.encode(values)):
+                found.add(row, text is None)
+        return found.column()
 
     # Otherwise the optimizer would encode once more for every use of the result.
     return encode.asNondeterministic()
 
 
+def _round_trip(model: bytes):
+    @arrow_udf("piece_ids array<int>, restored boolean")
+    def encode(texts: pa.Array) -> pa.Array:
+        coder, found, restored = _coder(model), _IdLists(), []
+        for part in text_slices(texts):
+            values = part.to_pylist()
+            for text, row in zip(values, coder.encode(values)):
+                found.add(row, text is None)
+                restored.append(coder.decode(np.frombuffer(row, np.int32)) == (text or ""))
+        return pa.StructArray.from_arrays([found.column(), pa.array(restored, pa.bool_())], names=["piece_ids", "restored"])
+
+    return encode.asNondeterministic()
+
+
 def _decoder(model: bytes):
     @arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         coder, missing = _coder(model), rows.is_null().to_pylist()
         ends, first = rows.offsets.to_pylist(), rows.offsets[0].as_py() if len(rows.offsets) else 0
-        ids = rows.flatten().to_numpy(zero_copy_only=False).tolist()
+        ids = rows.flatten().to_numpy(zero_copy_only=False)
         texts = (coder.decode(ids[a - first : b - first]) for a, b in zip(ends, ends[1:]))
         return pa.array((None if null else text for null, text in zip(missing, texts)), pa.string())
 
@@ -182,14 +213,20 @@ def decode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     return docs.withColumn("text", _decoder(model)("piece_ids"))
 
 
+def encode_and_check(docs: DataFrame, model: bytes) -> DataFrame:
+    """Add ``piece_ids`` as ``encode_texts`` does, and ``restored``: whether decoding gives the text back.
+
+    Both directions run in one worker, so the ids needn't travel to a second one.
+    A null text counts as restored.  Columns already named so are replaced.
+    """
+    ship_package(docs.sparkSession)
+    coded = docs.withColumn("piece_ids", _round_trip(model)("text"))
+    return coded.withColumns({"restored": F.col("piece_ids.restored"), "piece_ids": F.col("piece_ids.piece_ids")})
+
+
 def encoded_documents_job(spark, base_dir: str) -> DataFrame:
     """Encode every document, decode it again and report whether the text came back."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
-    model = read_model()
-    encoded = encode_texts(docs.withColumnRenamed("text", "original").withColumn("text", F.col("original")), model)
-    return decode_pieces(encoded, model).select(
-        "doc_id",
-        F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"),
-        "piece_ids",
-        F.col("text").eqNullSafe(F.col("original")).alias("restored"),
+    return encode_and_check(docs, read_model()).select(
+        "doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids", "restored"
     )

@@ -6,7 +6,7 @@ import os
 import numpy as np
 import pytest
 
-from kosha.llm.pieces import MARK, PieceCoder, decode_pieces, encode_texts, encoded_documents_job, piece_scores
+from kosha.llm.pieces import MARK, PieceCoder, decode_pieces, encode_and_check, encode_texts, encoded_documents_job, piece_scores
 from kosha.llm.vocabulary import open_model, read_model
 
 TEXTS = [
@@ -29,8 +29,25 @@ def test_texts_come_back_exactly(spark, model):
     assert sizes[0] == [] and sizes[len(TEXTS) - 1] is None
 
 
+def test_checked_encoding_gives_the_same_ids(spark, model):
+    docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(TEXTS)], "doc_id long, text string, restored string")
+    plain = {row.doc_id: row.piece_ids for row in encode_texts(docs, model).collect()}
+    checked = encode_and_check(docs, model).collect()
+    assert {row.doc_id: row.piece_ids for row in checked} == plain
+    assert all(row.restored is True for row in checked)
+
+
+def test_forgotten_words_are_split_alike(model, monkeypatch):
+    texts = [f"the {i} words that come and go {i % 3}" for i in range(50)]
+    expected = PieceCoder(model).encode(texts)
+    monkeypatch.setattr("kosha.llm.pieces.REMEMBERED", 5)
+    coder = PieceCoder(model)
+    assert [coder.encode([text])[0] for text in texts] == expected
+
+
 def test_empty_table(spark, model):
     assert encode_texts(spark.createDataFrame([], "text string"), model).collect() == []
+    assert encode_and_check(spark.createDataFrame([], "text string"), model).collect() == []
 
 
 def test_every_document_of_a_corpus(spark, sf0001):
