@@ -288,3 +288,41 @@ def assign_ids(keys: DataFrame, key_cols: list[str], start_after: int, buckets:
     return local.join(offsets, "_bucket").select(
         *key_cols, (F.lit(int(start_after)) + F.col("_offset") + F.col("_local")).cast("long").alias("id")
     )
+
+
+# ---------------------------------------------------------------------------
+# Loading with quarantine
+# ---------------------------------------------------------------------------
+
+
+def judge_rows(df: DataFrame, table: str, dim: int = DEFAULT_DIM) -> DataFrame:
+    """Distinct rows with ``reason``: 'row' where a row rule is broken, else null."""
+    broken = reduce(lambda a, b: a | b, [F.coalesce(rule, F.lit(False)) for _, rule in row_rules(table, dim)])
+    return df.distinct().withColumn("reason", F.when(broken, F.lit("row")))
+
+
+def judge_references(judged: DataFrame, entries: DataFrame, columns: tuple[str, ...] = ("from_id", "to_id")) -> DataFrame:
+    """Give sound rows the reason 'reference' if they name an entry that ``entries`` lacks."""
+    ids = entries.select(F.col("id").alias("_id")).distinct()
+    for column in columns:
+        known = ids.select(F.col("_id").alias("_known"))
+        missing = F.col(column).isNotNull() & F.col("_known").isNull()
+        judged = (
+            judged.join(known, F.col(column) == F.col("_known"), "left")
+            .withColumn("reason", F.coalesce("reason", F.when(missing, F.lit("reference"))))
+            .drop("_known")
+        )
+    return judged
+
+
+def judge_duplicates(judged: DataFrame, key: list[str]) -> DataFrame:
+    """Give sound rows the reason 'duplicate' if a sound row with a smaller id holds the same key.
+
+    Keys with a null part never collide.
+    """
+    first = judged.where(F.col("reason").isNull()).groupBy(*key).agg(F.min("id").alias("_first"))
+    return (
+        judged.join(first, key, "left")
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("id") > F.col("_first"), F.lit("duplicate"))))
+        .select(*judged.columns)
+    )

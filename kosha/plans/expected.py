@@ -381,3 +381,42 @@ SELECT count(*)::BIGINT AS fragments,
        coalesce(sum(len(regexp_extract_all(lower(content), '[\\p{{L}}\\p{{M}}\\p{{N}}]+')) + 2), 0)::DOUBLE / 1000.0 * 0.0001 AS cost_usd
 FROM frag
 """
+
+LOAD_DICTIONARY = f"""
+WITH broken AS (SELECT DISTINCT source_table, row_id FROM ({CHECK_ROWS}) AS rules),
+sound_entries AS (
+  SELECT DISTINCT e.* FROM dict_entries e
+  WHERE NOT EXISTS (FROM broken b WHERE b.source_table = 'dict_entries' AND b.row_id IS NOT DISTINCT FROM e.id)
+),
+entries AS (
+  SELECT 'dict_entries' AS source_table, e.id AS row_id, CASE
+    WHEN s.id IS NULL THEN 'row'
+    WHEN e.id > min(s.id) OVER (PARTITION BY e.guid) THEN 'duplicate' END AS reason
+  FROM (SELECT DISTINCT * FROM dict_entries) e LEFT JOIN sound_entries s ON s.id = e.id
+),
+loaded AS (SELECT row_id AS id FROM entries WHERE reason IS NULL),
+relations AS (
+  SELECT r.id, r.from_id, r.to_id, CASE
+    WHEN EXISTS (FROM broken b WHERE b.source_table = 'dict_relations' AND b.row_id IS NOT DISTINCT FROM r.id) THEN 'row'
+    WHEN r.from_id IS NOT NULL AND r.from_id NOT IN (FROM loaded) THEN 'reference'
+    WHEN r.to_id IS NOT NULL AND r.to_id NOT IN (FROM loaded) THEN 'reference' END AS reason
+  FROM (SELECT DISTINCT * FROM dict_relations) r
+)
+FROM entries
+UNION ALL
+SELECT 'dict_relations', r.id, CASE
+  WHEN r.reason IS NOT NULL THEN r.reason
+  WHEN r.id > (SELECT min(o.id) FROM relations o WHERE o.reason IS NULL AND o.from_id = r.from_id AND o.to_id = r.to_id)
+  THEN 'duplicate' END
+FROM relations r
+UNION ALL
+SELECT 'dict_comments', c.id, CASE
+  WHEN EXISTS (FROM broken b WHERE b.source_table = 'dict_comments' AND b.row_id IS NOT DISTINCT FROM c.id) THEN 'row'
+  WHEN c.from_id IS NOT NULL AND c.from_id NOT IN (FROM loaded) THEN 'reference'
+  WHEN c.to_id IS NOT NULL AND c.to_id NOT IN (FROM loaded) THEN 'reference' END
+FROM (SELECT DISTINCT * FROM dict_comments) c
+UNION ALL
+SELECT 'sense_vectors', v.id, CASE
+  WHEN EXISTS (FROM broken b WHERE b.source_table = 'sense_vectors' AND b.row_id IS NOT DISTINCT FROM v.id) THEN 'row' END
+FROM (SELECT DISTINCT * FROM sense_vectors) v
+"""

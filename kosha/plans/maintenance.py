@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosha.operators import integrity
-from kosha.session import scratch_dir
+from kosha.session import reliable_checkpoint, scratch_dir
 from kosha.sources import snapshot
 from kosha.sources.source_records import (
     as_entry_rows,
@@ -160,3 +160,30 @@ def import_relations_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Relation rows of the source records (both tables are appended)."""
     _, relations = import_dictionary(spark, base_dir, scratch_dir(spark, "import"))
     return relations
+
+
+def load_dictionary(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Load the tables into clean ones that keep every constraint of the schema.
+
+    Sound rows go to ``out_dir/clean/TABLE``, all others with their reason to
+    ``out_dir/quarantine/TABLE``.  Returns ``source_table, row_id, reason`` of
+    every distinct row; the reason of a loaded row is null.
+    """
+    tables, report = _tables(spark, base_dir), None
+    for name in CHECKED_TABLES:  # entries come first: the others refer to them
+        judged = integrity.judge_rows(tables[name], name)
+        if name in ("dict_relations", "dict_comments"):
+            judged = integrity.judge_references(judged, spark.read.parquet(f"{out_dir}/clean/dict_entries"))
+        if name in ("dict_entries", "dict_relations"):
+            judged = integrity.judge_duplicates(judged, ["guid"] if name == "dict_entries" else ["from_id", "to_id"])
+        judged = reliable_checkpoint(judged)
+        write_versions(f"{out_dir}/clean", **{name: judged.where(F.col("reason").isNull()).drop("reason")})
+        write_versions(f"{out_dir}/quarantine", **{name: judged.where(F.col("reason").isNotNull())})
+        rows = judged.select(F.lit(name).alias("source_table"), F.col(judged.columns[0]).cast("long").alias("row_id"), "reason")
+        report = rows if report is None else report.unionByName(rows)
+    return report
+
+
+def load_dictionary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Say of every row of the exported dictionary whether it was loaded, and if not, why."""
+    return load_dictionary(spark, base_dir, scratch_dir(spark, "load-dictionary"))

@@ -10,6 +10,7 @@ JOBS = [
     ("cascade_delete", maintenance.cascade_delete_job, expected.CASCADE_DELETE),
     ("cascade_rekey", maintenance.cascade_rekey_job, expected.CASCADE_REKEY),
     ("snapshot_entries", maintenance.snapshot_entries_job, expected.SNAPSHOT_ENTRIES),
+    ("load_dictionary", maintenance.load_dictionary_job, expected.LOAD_DICTIONARY),
     ("load_vector_dumps", build.load_vector_dumps_job, expected.LOAD_VECTOR_DUMPS),
     ("exact_topk", build.exact_topk_job, expected.EXACT_TOPK),
     ("estimate_embedding_cost", build.estimate_embedding_cost_job, expected.ESTIMATE_EMBEDDING_COST),
