@@ -24,9 +24,8 @@ from kosha.operators.similarity import (
 )
 from kosha.operators.text import clean_definitions
 from kosha.session import scratch_dir
-from kosha.sources.tables import read_table
+from kosha.sources.tables import read_table, with_added
 from kosha.sources.vector_dumps import (
-    append_vectors,
     dump_name,
     load_vector_dumps,
     parse_dump_rows,
@@ -105,23 +104,22 @@ def embed_queries_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_dumps(rows: DataFrame, existing_vectors: DataFrame, out_dir: str, dim: int = 384):
-    """Load dump rows: append accepted lines to ``out_dir/vectors``, write the
-    rejects to ``out_dir/quarantine``; returns the stored accepted lines."""
+    """Load dump rows: write the accepted lines to ``out_dir/accepted`` and the
+    rejects to ``out_dir/quarantine``; returns the stored accepted lines.
+
+    The existing table is left where it is; ``with_added`` reads both as one."""
     spark = rows.sparkSession
     accepted, quarantine = load_vector_dumps(rows, existing_vectors, dim)
     accepted_path = f"{out_dir}/accepted"
     accepted.write.mode("errorifexists").parquet(accepted_path)
     quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    stored = spark.read.parquet(accepted_path)
-    append_vectors(stored, f"{out_dir}/vectors")
-    return stored
+    return spark.read.parquet(accepted_path)
 
 
 def load_vector_dumps_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate exported vector rows and load the good ones as new vectors."""
     out_dir = scratch_dir(spark, "load-dumps")
     existing = read_table(spark, base_dir, "sense_vectors")
-    existing.write.parquet(f"{out_dir}/vectors")
     return load_dumps(read_table(spark, base_dir, "vector_dumps"), existing, out_dir)
 
 
@@ -165,17 +163,16 @@ def rebuild_vector_store(
 ):
     """The whole build: embed, dump (with fragment text), load, re-index.
 
-    ``out_dir/vectors`` starts as a copy of ``existing_vectors`` and receives
-    the loaded rows; ``out_dir/index`` is the rebuilt cell index over it.
+    ``out_dir/accepted`` holds the loaded rows; ``out_dir/index`` is the rebuilt
+    cell index over ``existing_vectors`` and them.
     Returns the appended rows ``id, entry_id, embedding, content``.
     """
     spark = entries.sparkSession
-    existing_vectors.select("id", "entry_id", "embedding").write.mode("errorifexists").parquet(f"{out_dir}/vectors")
     _, dump_path, _ = build_fragment_embeddings(
         entries, f"{out_dir}/build", embedder, n, seed, run_date, dump_content=True
     )
     stored = load_dumps(read_vector_dump(spark, dump_path), existing_vectors, out_dir, embedder.dim)
-    table = spark.read.parquet(f"{out_dir}/vectors")
+    table = with_added(existing_vectors.select("id", "entry_id", "embedding"), stored)
     build_ann_index(table, num_cells, embedder.dim, seed, path=f"{out_dir}/index")
     return stored.select("id", "entry_id", "embedding", "content")
 

@@ -125,9 +125,12 @@ def snapshot_entries_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def import_dictionary(spark: SparkSession, base_dir: str, out_dir: str):
-    """Import the source records: new entries and relations appended to new
-    versions of both tables under ``out_dir``, plus a rule report of the
-    imported rows.  Returns the imported entry and relation rows."""
+    """Import the source records: write the rows that both tables gain to
+    ``out_dir/added``, plus a rule report of them.  Returns the imported entry
+    and relation rows.
+
+    The tables themselves are not copied; ``with_added`` reads old and new rows
+    as one table."""
     records = read_table(spark, base_dir, "source_records")
     entries = read_table(spark, base_dir, "dict_entries")
     relations = read_table(spark, base_dir, "dict_relations")
@@ -138,11 +141,10 @@ def import_dictionary(spark: SparkSession, base_dir: str, out_dir: str):
     new_relations.write.mode("errorifexists").parquet(f"{out_dir}/imported_relations")
     new_relations = spark.read.parquet(f"{out_dir}/imported_relations")
 
-    entry_rows = as_entry_rows(new_entries)
-    relation_rows = as_relation_rows(new_relations)
-    entries.unionByName(entry_rows).write.mode("errorifexists").parquet(f"{out_dir}/dict_entries")
-    relations.unionByName(relation_rows).write.mode("errorifexists").parquet(f"{out_dir}/dict_relations")
-    report = integrity.check_rows({"dict_entries": entry_rows, "dict_relations": relation_rows})
+    added = {"dict_entries": as_entry_rows(new_entries), "dict_relations": as_relation_rows(new_relations)}
+    for name, rows in added.items():
+        rows.write.mode("errorifexists").parquet(f"{out_dir}/added/{name}")
+    report = integrity.check_rows({name: spark.read.parquet(f"{out_dir}/added/{name}") for name in added})
     report.write.mode("errorifexists").parquet(f"{out_dir}/import_report")
     broken = spark.read.parquet(f"{out_dir}/import_report").count()
     if broken:
@@ -151,13 +153,13 @@ def import_dictionary(spark: SparkSession, base_dir: str, out_dir: str):
 
 
 def import_entries_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Entry rows flattened from the source records (both tables are appended)."""
+    """Entry rows flattened from the source records (both tables gain rows)."""
     entries, _ = import_dictionary(spark, base_dir, scratch_dir(spark, "import"))
     return entries
 
 
 def import_relations_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Relation rows of the source records (both tables are appended)."""
+    """Relation rows of the source records (both tables gain rows)."""
     _, relations = import_dictionary(spark, base_dir, scratch_dir(spark, "import"))
     return relations
 

@@ -19,20 +19,20 @@ def read_entries_jdbc(
     spark: SparkSession,
     url: str,
     table: str = "entries",
-    lower_bound: int = 0,
-    upper_bound: int = 1 << 31,
     num_partitions: int = 8,
     properties: dict | None = None,
 ) -> DataFrame:
     """Read the entries table from a database in ``num_partitions`` id ranges.
 
-    The database's ``tsvector`` and ``vector`` columns have no JDBC type, so
-    callers select them as text in a view; ``customSchema`` pins the types of
-    the columns Spark reads.
+    The ranges divide the ids between the smallest and the largest one stored.
+    The database's search-token column has no JDBC type and arrives as text;
+    it becomes an array of tokens here.
     """
     props = dict(properties or {})
+    bounds = spark.read.jdbc(url, f"(SELECT min(id) AS low, max(id) AS high FROM {table}) AS bounds", properties=props)
+    lower_bound, upper_bound = id_range(bounds.first())
     props.setdefault("customSchema", "id BIGINT, guid STRING, content STRING, lang STRING, status STRING")
-    return spark.read.jdbc(
+    rows = spark.read.jdbc(
         url,
         table,
         column="id",
@@ -41,6 +41,29 @@ def read_entries_jdbc(
         numPartitions=num_partitions,
         properties=props,
     )
+    return with_token_arrays(rows)
+
+
+def id_range(bounds) -> tuple[int, int]:
+    """Lower and upper bound of a partitioned read, from (smallest id, largest id).
+
+    An empty table has null bounds and gives (0, 1).
+    """
+    low, high = bounds
+    return (0, 1) if low is None else (int(low), int(high) + 1)
+
+
+def with_token_arrays(rows: DataFrame) -> DataFrame:
+    """Turn ``tokens`` from search-vector text, as in ``'cat':3 'o''clock':1,4``, into an array.
+
+    Quotes and backslashes are doubled inside a token; positions are dropped.
+    A column that is an array already stays.
+    """
+    if dict(rows.dtypes)["tokens"] != "string":
+        return rows
+    quoted = F.regexp_extract_all("tokens", F.lit(r"'((?:[^']|'')*)'"), F.lit(1))
+    plain = F.transform(quoted, lambda t: F.replace(F.replace(t, F.lit("''"), F.lit("'")), F.lit("\\\\"), F.lit("\\")))
+    return rows.withColumn("tokens", plain)
 
 
 def snapshot_entries(entries: DataFrame, path: str) -> DataFrame:

@@ -21,6 +21,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
+def with_added(table: DataFrame, added: DataFrame) -> DataFrame:
+    """A stored table together with rows stored beside it; neither is copied."""
+    return table.unionByName(added.select(table.columns))
+
+
 @dataclass(frozen=True)
 class Dictionary:
     """The four tables a search runs over."""

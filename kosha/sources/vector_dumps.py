@@ -145,8 +145,3 @@ def load_vector_dumps(rows: DataFrame, existing_vectors: DataFrame, dim: int = 3
     )
     quarantine = parsed.where(F.col("rule").isNotNull()).select("file", "line", "rule")
     return out, quarantine
-
-
-def append_vectors(new_rows: DataFrame, table_path: str) -> None:
-    """Append ``id, entry_id, embedding`` rows to the Parquet vector table."""
-    new_rows.select("id", "entry_id", "embedding").write.mode("append").parquet(table_path)

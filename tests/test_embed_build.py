@@ -21,7 +21,7 @@ from kosha.operators.similarity import SearchConfig
 from kosha.operators.text import clean_definitions
 from kosha.plans import build
 from kosha.plans.search import search_nested, search_requests, semantic_search
-from kosha.sources.tables import Dictionary, read_table
+from kosha.sources.tables import Dictionary, read_table, with_added
 from kosha.sources.vector_dumps import dump_name, load_vector_dumps, read_vector_dump, write_vector_dump
 
 MODEL = HashingEmbedder(dim=384)
@@ -211,8 +211,10 @@ def test_rebuild_appends_every_fragment(spark, sf001):
     by_text = {r.content: r.embedding for r in appended}
     direct = frags.select("content", MODEL.embed(F.col("content")).alias("v")).collect()
     assert all(by_text[r.content] == r.v for r in direct)
-    table = spark.read.parquet(f"{out_dir}/run/vectors")
+    table = with_added(vectors, spark.read.parquet(f"{out_dir}/run/accepted"))
     assert table.count() == vectors.count() + len(appended)
+    indexed = spark.read.parquet(f"{out_dir}/run/index/vectors")
+    assert {r.id for r in appended if any(r.embedding)} <= {r.id for r in indexed.select("id").collect()}
     assert spark.read.parquet(f"{out_dir}/run/index/centroids").count() == 4
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kosha.operators import integrity
 from kosha.plans import maintenance
-from kosha.sources.tables import read_table
+from kosha.sources.tables import read_table, with_added
 
 UUID4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
 
@@ -94,3 +94,12 @@ def test_check_cases(spark):
     ents = spark.createDataFrame([(1,), (10,)], "id bigint")
     refs = [tuple(r) for r in integrity.check_references(ents, {"dict_relations": rel}).collect()]
     assert refs == [("dict_relations", "to_id", 104, 99)]
+
+
+def test_import_stores_only_new_rows(spark, sf0001, tmp_path):
+    entries, relations = maintenance.import_dictionary(spark, sf0001, str(tmp_path / "run"))
+    for name, new in (("dict_entries", entries), ("dict_relations", relations)):
+        added = spark.read.parquet(str(tmp_path / "run" / "added" / name))
+        old = read_table(spark, sf0001, name)
+        assert {r.id for r in added.select("id").collect()} == {r.id for r in new.select("id").collect()}
+        assert with_added(old, added).count() == old.count() + new.count()

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from kosha.sources.snapshot import read_snapshot, snapshot_entries
+from kosha.sources.snapshot import id_range, read_snapshot, snapshot_entries, with_token_arrays
 from kosha.sources.source_records import import_entries, import_relations, read_source_yaml
 
 # Made-up dictionary records for the test, in the source file's layout.
@@ -76,3 +76,15 @@ def test_snapshot_keeps_empty_language(spark):
     assert sorted((r.id, r.lang) for r in stored.collect()) == [(1, "english"), (2, ""), (3, None)]
     assert [r.id for r in read_snapshot(spark, path, lang="").collect()] == [2]
     assert read_snapshot(spark, path, lang="english").where(F.col("id") == 1).count() == 1
+
+
+def test_database_ids_bound_the_read():
+    assert id_range((5, 400_000)) == (5, 400_001)
+    assert id_range((None, None)) == (0, 1)
+
+
+def test_database_tokens_become_arrays(spark):
+    texts = ["'cat':3 'fat':2,4A", "'o''clock' 'a b':1", r"'back\\slash'", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "tokens string")
+    found = [r.tokens for r in with_token_arrays(rows).collect()]
+    assert found == [["cat", "fat"], ["o'clock", "a b"], ["back\\slash"], [], None]
