@@ -275,7 +275,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     )
     pairs = left.groupBy("region", "low", "high").applyInArrow(_window_pairs(percent), "a long, b long")
     more = _links(reliable_checkpoint(pairs.distinct()), sets, percent)
-    roots = connected_components(links.union(more))
+    # The roots found so far stand for the first links, already contracted.
+    roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     named = (
         texts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
