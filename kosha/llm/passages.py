@@ -1,34 +1,45 @@
 """Fuzzy passages that documents share, by collinear chaining of k-mer seeds.
 
-1. Every document is reduced to seeds: the lowest-hashed five-word k-mer of
-   each run of neighbouring k-mers.  Two texts that share enough words in a row
-   share seeds.
-2. Seeds are joined.  All holders of a seed are matched with one of them, the
-   smallest doc_id, so a passage in a third of the corpus costs one match per
-   document and not one per pair.
+1. Every document is reduced to seeds: a quarter of its five-word k-mers, chosen
+   by their own hash, so an edit hides only the seeds it touches.  A run without
+   a chosen k-mer gives its lowest one.
+2. Seeds are joined.  Every two holders of a seed that few documents hold are
+   matched.  All holders of a common seed are matched with the smallest doc_id
+   among them, and so are all holders of a common sequence of such seeds that is
+   about as long as a passage.  A passage in a third of the corpus then costs
+   a few matches per document and not one per pair.
 3. The matches of two documents are chained: in order in both texts, with a cost
-   for gaps, by a Fenwick tree that holds the best chain up to each position.
-4. Chains are aligned word by word, extended at both ends, and kept if long and
-   similar enough.
+   for gaps.
+4. Chains are aligned word by word, cut where the texts differ, extended at both
+   ends, and kept if long and similar enough.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from kosha.llm.narrowing import only_documents
-from kosha.llm.words import as_longs, hash_words, shingle, text_slices
+from kosha.llm.words import as_longs, hash_words, mix, shingle, text_slices
 from kosha.session import reliable_checkpoint, scratch_dir, ship_package
 
 WIDTH = 5
 RUN = 16
 MARGIN = 32
-GAP_COST = 0.1
 LONGEST_GAP = 64
+GAP_COST = 0.1
+# K-mers with a lower hash are seeds wherever they stand.
+CHOSEN = np.uint64(0)
+# Seeds with more holders are common.
+FEW = 16
+# Words beside a seed that are compared, by one bit each, before any text is read.
+BESIDE = 16
+SHORT_CHAIN = 8
 
 CHAINS = "array<struct<at: array<int>, source_at: array<int>>>"
 PASSAGES = "array<struct<start_word: int, n_words: int, source_start_word: int, source_n_words: int, identity: double>>"
@@ -44,61 +55,99 @@ def _slide(values: np.ndarray, choose) -> np.ndarray:
 
 
 def seed_places(kmers: np.ndarray) -> np.ndarray:
-    """Places of the lowest value of every run; each value counts where it first occurs."""
+    """Places of all k-mers with a low hash, and of the lowest one of every run."""
     if len(kmers) < RUN:
-        return np.array([kmers.argmin()]) if len(kmers) else np.empty(0, np.int64)
+        return np.flatnonzero((kmers < CHOSEN) | (kmers == kmers.min())) if len(kmers) else np.empty(0, np.int64)
     lowest = _slide(kmers, np.minimum)
     padding = np.zeros(RUN - 1, dtype=kmers.dtype)
-    chosen = np.flatnonzero(_slide(np.concatenate((padding, lowest, padding)), np.maximum) == kmers)
-    return np.sort(chosen[np.unique(kmers[chosen], return_index=True)[1]])
+    return np.flatnonzero((kmers < CHOSEN) | (_slide(np.concatenate((padding, lowest, padding)), np.maximum) == kmers))
+
+
+def _following_bits(hashes: np.ndarray) -> np.ndarray:
+    """One bit of each of the BESIDE words from every place on, the nearest lowest."""
+    bits = np.concatenate((hashes & np.uint64(1), np.zeros(BESIDE, np.uint64))).astype(np.int32)
+    step = 1
+    while step < BESIDE:
+        bits[:-step] |= bits[step:] << step
+        step *= 2
+    return bits & ((1 << BESIDE) - 1)
 
 
 def _seeds():
-    @arrow_udf("array<struct<seed: long, at: int>>")
+    @arrow_udf("array<struct<seed: long, at: int, first: boolean, left: int, right: int>>")
     def seeds(texts: pa.Array) -> pa.Array:
-        values, places, ends = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [0]
+        columns, ends = [[np.empty(0, kind)] for kind in (np.uint64, np.int32, bool, np.int32, np.int32)], [0]
         for part in text_slices(texts):
             hashes, bounds = hash_words(part)
+            right, left = _following_bits(hashes), _following_bits(hashes[::-1])
             for row in range(len(part)):
                 kmers = shingle(hashes[bounds[row] : bounds[row + 1]], WIDTH)
-                places.append(seed_places(kmers))
-                values.append(kmers[places[-1]])
-                ends.append(ends[-1] + len(places[-1]))
+                places = seed_places(kmers)
+                first = np.zeros(len(places), dtype=bool)
+                first[np.unique(kmers[places], return_index=True)[1]] = True
+                whole = places + bounds[row]
+                found = kmers[places], places.astype(np.int32), first, left[len(hashes) - whole], right[whole + WIDTH]
+                for column, values in zip(columns, found):
+                    column.append(values)
+                ends.append(ends[-1] + len(places))
+        values = [np.concatenate(column) for column in columns]
         found = pa.StructArray.from_arrays(
-            [pa.array(as_longs(np.concatenate(values))), pa.array(np.concatenate(places).astype(np.int32))], names=["seed", "at"]
+            [pa.array(as_longs(values[0])), *map(pa.array, values[1:])], names=["seed", "at", "first", "left", "right"]
         )
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
 
     return seeds
 
 
+def _sequences(min_words: int):
+    """Column function: hashes of all runs of seeds that can be those of a passage."""
+    shortest, longest = max(1, min_words - WIDTH - 2 * (RUN - 1)), max(1, min_words - WIDTH)
+
+    @arrow_udf("array<struct<seed: long, at: int>>")
+    def sequences(found: pa.Array) -> pa.Array:
+        keys, places, ends = [np.empty(0, np.uint64)], [np.empty(0, np.int32)], [0]
+        for row in range(len(found)):
+            seeds = found[row].values
+            at, values = seeds.field("at").to_numpy(), seeds.field("seed").to_numpy().view(np.uint64)
+            total, count = values, 0
+            for step in range(1, len(at)):
+                apart = at[step:] - at[:-step]
+                if apart.min() > longest:
+                    break
+                total = mix(total[:-1] * np.uint64(3) + values[step:])
+                wanted = (apart >= shortest) & (apart <= longest)
+                keys.append(total[wanted])
+                places.append(at[:-step][wanted])
+                count += int(wanted.sum())
+            ends.append(ends[-1] + count)
+        made = pa.StructArray.from_arrays([pa.array(as_longs(np.concatenate(keys))), pa.array(np.concatenate(places))], names=["seed", "at"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), made)
+
+    return sequences
+
+
 def chain_matches(at: list[int], source_at: list[int]) -> list[list[int]]:
     """Split matches into chains that run forward in both texts; returns their indices.
 
     A chain scores one per match minus GAP_COST for each word between matches.
-    The Fenwick tree holds, for every position in the source, the best chain that
-    ends at or before it.
+    Neighbours in a chain are at most LONGEST_GAP words apart in either text.
     """
     order = sorted(range(len(at)), key=lambda i: (at[i], -source_at[i]))
-    rank = {place: i + 1 for i, place in enumerate(sorted(set(source_at)))}
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(rank) + 1)
-    score, before = [0.0] * len(at), [-1] * len(at)
-    for i in order:
-        distance = GAP_COST * (at[i] + source_at[i]) / 2
-        best, place = (-np.inf, -1), rank[source_at[i]] - 1
-        while place:
-            best = max(best, tree[place])
-            place &= place - 1
-        linked = best[0] - distance
-        if best[1] >= 0 and linked > 0 and at[best[1]] < at[i] and at[i] - at[best[1]] <= LONGEST_GAP:
-            before[i] = best[1]
-            score[i] = 1 + linked
+    worth, before, oldest = [0.0] * len(at), [-1] * len(at), 0
+    score = [1.0] * len(at)
+    for place, i in enumerate(order):
+        here, there = at[i], source_at[i]
+        while at[order[oldest]] < here - LONGEST_GAP:
+            oldest += 1
+        distance, best = GAP_COST * (here + there) / 2, -np.inf
+        for j in order[oldest:place]:
+            if worth[j] > best and at[j] < here and there - LONGEST_GAP <= source_at[j] < there:
+                best, before[i] = worth[j], j
+        if best > distance:
+            score[i] = 1 + best - distance
         else:
-            score[i] = 1.0
-        entry, place = (score[i] + distance, i), rank[source_at[i]]
-        while place < len(tree):
-            tree[place] = max(tree[place], entry)
-            place += place & -place
+            before[i] = -1
+        worth[i] = score[i] + distance
     used, chains = [False] * len(at), []
     for i in sorted(order, key=lambda i: -score[i]):
         chain = []
@@ -106,18 +155,32 @@ def chain_matches(at: list[int], source_at: list[int]) -> list[list[int]]:
             used[i] = True
             chain.append(i)
             i = before[i]
-        if len(chain) > 1:
+        if chain:
             chains.append(chain[::-1])
     return chains
 
 
+def _first_and_last_sources(matches: list[dict]) -> list[dict]:
+    """Of several matches at one place, those with the first and the last source place.
+
+    Sequences that start at one place can stand at many places of a repetitive source.
+    """
+    kept = {}
+    for match in sorted(matches, key=lambda m: (m["at"], m["source_at"], m["alike"])):
+        same = kept.setdefault(match["at"], {})
+        same["last" if same and same["first"]["source_at"] != match["source_at"] else "first"] = match
+    return [match for same in kept.values() for match in same.values()]
+
+
 def _chains():
     @arrow_udf(CHAINS)
     def chains(matches: pa.Array) -> pa.Array:
         found = []
         for row in matches.to_pylist():
-            at, source_at = [m["at"] for m in row], [m["source_at"] for m in row]
-            found.append([{"at": [at[i] for i in c], "source_at": [source_at[i] for i in c]} for c in chain_matches(at, source_at)])
+            row = _first_and_last_sources(row)
+            at, source_at, alike = ([m[name] for m in row] for name in ("at", "source_at", "alike"))
+            chains = (c for c in chain_matches(at, source_at) if at[c[-1]] - at[c[0]] >= SHORT_CHAIN or any(alike[i] for i in c))
+            found.append([{"at": [at[i] for i in c], "source_at": [source_at[i] for i in c]} for c in chains])
         return pa.array(found, pa.list_(pa.struct([("at", pa.list_(pa.int32())), ("source_at", pa.list_(pa.int32()))])))
 
     return chains
@@ -161,28 +224,80 @@ def align(own: np.ndarray, source: np.ndarray, at: list[int], source_at: list[in
     return start, size, source_start, source_size, equal / max(size, source_size, 1)
 
 
+def similar_parts(own: np.ndarray, source: np.ndarray, at: list[int], source_at: list[int]) -> list[tuple[int, int]]:
+    """Cut a chain where the texts differ for longer than they were alike before.
+
+    Returns the first and last match of each part.  Words count as in ``_extension``.
+    """
+    parts, first, last, total, best = [], 0, 0, WIDTH, WIDTH
+    for i in range(1, len(at)):
+        size = max(at[i] - at[i - 1], source_at[i] - source_at[i - 1])
+        total += 4 * _equal_words(own[at[i - 1] : at[i]], source[source_at[i - 1] : source_at[i]]) - 3 * size
+        if total <= 0:
+            parts.append((first, last))
+            first, last, total, best = i, i, WIDTH, WIDTH
+        elif total >= best:
+            last, best = i, total
+    return [*parts, (first, last)]
+
+
+def find_passages(own: np.ndarray, source: np.ndarray, chains: list[dict], min_words: int, identity: float) -> list[tuple]:
+    """Align all chains of two texts; a part inside a passage already found is skipped."""
+    found, seen = [], np.zeros(len(own) + 1, dtype=bool)
+    for chain in sorted(chains, key=lambda c: (c["at"][0] - c["at"][-1], c["at"][0])):
+        at, source_at = chain["at"], chain["source_at"]
+        if seen[at[0]] and seen[at[-1]]:
+            continue
+        for first, last in similar_parts(own, source, at, source_at):
+            if seen[at[first]] and seen[at[last]]:
+                continue
+            passage = align(own, source, at[first : last + 1], source_at[first : last + 1])
+            if passage[1] >= min_words and passage[4] >= identity:
+                found.append(passage)
+                seen[passage[0] : passage[0] + passage[1]] = True
+    return found
+
+
 def _aligner(min_words: int, identity: float):
     @arrow_udf(PASSAGES)
     def passages(texts: pa.Array, sources: pa.Array, found: pa.Array) -> pa.Array:
         rows, names = [], ["start_word", "n_words", "source_start_word", "source_n_words", "identity"]
         for text, source, row in zip(texts, sources, found):
             own, other = (hash_words(pa.array([t.as_py()], pa.string()))[0] for t in (text, source))
-            aligned = (align(own, other, chain["at"], chain["source_at"]) for chain in row.as_py())
-            rows.append([dict(zip(names, a)) for a in aligned if a[1] >= min_words and a[4] >= identity])
+            rows.append([dict(zip(names, a)) for a in find_passages(own, other, row.as_py(), min_words, identity)])
         kinds = [pa.int32()] * 4 + [pa.float64()]
         return pa.array(rows, pa.list_(pa.struct(list(zip(names, kinds)))))
 
     return passages
 
 
+def _alike(min_words: int) -> Column:
+    """Whether the words left or right of a match look alike, up to two words shifted.
+
+    A passage of 50 words reaches at least BESIDE words to one side of a short
+    chain.  Shorter passages may not, so all their matches count.
+    """
+    if min_words < SHORT_CHAIN + WIDTH + 2 * BESIDE:
+        return F.lit(True)
+    tests = []
+    for side in ("left", "right"):
+        own, other = F.col(side), F.col(f"source_{side}")
+        for shift in range(3):
+            kept = (1 << (BESIDE - shift)) - 1
+            for a, b in ((own, other), (other, own))[: 1 + bool(shift)]:
+                tests.append(F.bit_count(F.shiftright(a, shift).bitwiseXOR(b).bitwiseAND(F.lit(kept))) <= 3)
+    return reduce(Column.__or__, tests)
+
+
 def shared_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.8) -> DataFrame:
     """List passages of at least ``min_words`` words that also occur in another document.
 
     Returns one row per passage and source: ``doc_id``, ``source_doc_id`` (a
     document with a smaller id), where the passage starts in both, its length in
     words, and ``identity``, the share of equal words, at least the given one.
-    Several sources may cover one passage.  The smallest document that holds a
-    passage appears only as a source.
+    Of several sources found for the same words, the smallest is named; sources
+    that cover a passage differently have a row each.  The smallest document that
+    holds a passage appears only as a source.
 
     Null and empty texts have no passages, and rows with a null doc_id can't be
     named and are left out.  Rows that repeat a doc_id count as one document
@@ -192,27 +307,39 @@ def shared_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.8)
     ship_package(spark)
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     path = scratch_dir(spark, "passage-seeds")
-    docs.select("doc_id", F.inline(_seeds()("text"))).write.parquet(path)
+    docs.select("doc_id", F.inline(_seeds().asNondeterministic()("text"))).write.parquet(path)
     placed = spark.read.parquet(path)
     shared = (
-        placed.groupBy("seed")
-        .agg(F.min("doc_id").alias("source_doc_id"), F.min_by("at", "doc_id").alias("source_at"), F.max("doc_id").alias("last"))
-        .where("source_doc_id <> last")
+        placed.where("first").groupBy("seed")
+        .agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
+        .where("lowest <> last")
+    )
+    placed.where("first").join(shared.drop("last"), "seed").write.parquet(f"{path}-shared")
+    held = spark.read.parquet(f"{path}-shared")
+    sources = held.where(f"first and (holders <= {FEW} or doc_id = lowest)").select(
+        "seed", *(F.col(name).alias(f"source_{name}") for name in ("doc_id", "at", "left", "right"))
     )
-    matches = placed.join(shared, "seed").where("doc_id <> source_doc_id")
-    # Two documents have no more matches than the shorter one has seeds.
+    matches = held.join(sources, "seed").where("doc_id > source_doc_id").select("doc_id", "source_doc_id", "at", "source_at", _alike(min_words).alias("alike"))
+    common = held.where(f"holders > {FEW}").groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("at", "seed"))).alias("seeds"))
+    common.select("doc_id", F.inline(_sequences(min_words)("seeds"))).write.parquet(f"{path}-sequences")
+    sequences = spark.read.parquet(f"{path}-sequences")
+    origins = sequences.groupBy("seed").agg(F.min("doc_id").alias("source_doc_id"), F.min_by("at", "doc_id").alias("source_at"))
+    long_matches = sequences.join(origins, "seed").where("doc_id > source_doc_id").select("doc_id", "source_doc_id", "at", "source_at", F.lit(True).alias("alike"))
+    # A document has at most FEW matches, and those of its sequences, for each of its seeds.
     pairs = (
-        matches.groupBy("doc_id", "source_doc_id")
-        .agg(F.collect_set(F.struct("at", "source_at")).alias("matches"), F.min("at").alias("first"), F.max("at").alias("last"))
-        .where(F.col("last") - F.col("first") >= max(1, min_words - 2 * (RUN + WIDTH)))
+        matches.union(long_matches).groupBy("doc_id", "source_doc_id")
+        .agg(F.collect_set(F.struct("at", "source_at", "alike")).alias("matches"), F.min("at").alias("first"), F.max("at").alias("last"), F.max("alike").alias("alike"))
+        .where(F.col("alike") | (F.col("last") - F.col("first") >= SHORT_CHAIN))
     )
-    chained = reliable_checkpoint(pairs.select("doc_id", "source_doc_id", _chains()("matches").alias("chains")).where("size(chains) > 0"))
+    chained = reliable_checkpoint(pairs.select("doc_id", "source_doc_id", _chains().asNondeterministic()("matches").alias("chains")).where("size(chains) > 0"))
     needed = chained.select("doc_id").union(chained.select("source_doc_id")).distinct()
     texts = only_documents(docs, needed).dropDuplicates(["doc_id"])
     sources = texts.select(F.col("doc_id").alias("source_doc_id"), F.col("text").alias("source_text"))
     both = chained.join(texts, "doc_id").join(sources, "source_doc_id")
     aligned = both.select("doc_id", "source_doc_id", F.inline(_aligner(min_words, identity)("text", "source_text", "chains")))
-    return aligned
+    rest = [F.min_by(name, "source_doc_id").alias(name) for name in ("source_start_word", "source_n_words", "identity")]
+    named = aligned.groupBy("doc_id", "start_word", "n_words").agg(F.min("source_doc_id").alias("source_doc_id"), *rest)
+    return named.select(aligned.columns)
 
 
 def shared_passages_job(spark, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from kosha.llm.passages import GAP_COST, align, chain_matches, shared_passages
+from kosha.llm.passages import FEW, GAP_COST, align, chain_matches, shared_passages
 
 SCHEMA = "doc_id long, text string, at string"
 
@@ -34,6 +34,21 @@ def test_finds_exact_and_edited_passages(spark):
     assert copy[1] == 4 and 90 <= copy[2] <= 92 and copy[3] >= 195
 
 
+def found_in(spark, rows):
+    docs = spark.createDataFrame([(i, " ".join(w), None) for i, w in rows], SCHEMA)
+    return {(r.doc_id, r.source_doc_id, r.start_word, r.n_words) for r in shared_passages(docs).collect()}
+
+
+def test_halves_in_smaller_documents_hide_no_passage(spark):
+    """Also where each half stands in many documents, so that all its seeds are common."""
+    draw = random.Random(5)
+    for copies in (1, FEW + 4):
+        passage = words(draw, 60)
+        rows = [(i, words(draw, 20) + (passage[:30] if i % 2 else passage[30:]) + words(draw, 20)) for i in range(2 * copies)]
+        rows += [(100, words(draw, 9) + passage + words(draw, 9)), (101, words(draw, 5) + passage)]
+        assert found_in(spark, rows) == {(101, 100, 5, 60)}
+
+
 def test_empty_table(spark):
     assert shared_passages(spark.createDataFrame([], SCHEMA)).collect() == []
 
