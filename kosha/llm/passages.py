@@ -32,9 +32,9 @@ WIDTH = 5
 RUN = 16
 MARGIN = 32
 LONGEST_GAP = 64
-GAP_COST = 0.1
+GAP_COST = 1 / LONGEST_GAP
 # K-mers with a lower hash are seeds wherever they stand.
-CHOSEN = np.uint64(0)
+CHOSEN = np.uint64(1 << 62)
 # Seeds with more holders are common.
 FEW = 16
 # Words beside a seed that are compared, by one bit each, before any text is read.

@@ -49,6 +49,19 @@ def test_halves_in_smaller_documents_hide_no_passage(spark):
         assert found_in(spark, rows) == {(101, 100, 5, 60)}
 
 
+def test_short_passages_are_found_whatever_their_seeds(spark):
+    """Fifty words each, exact or with one word in eight changed."""
+    draw, rows = random.Random(6), []
+    for i in range(300):
+        passage = words(draw, 50)
+        edited = [w if n % 8 != 4 else "changed" for n, w in enumerate(passage)]
+        rows += [(3 * i, words(draw, 40) + passage + words(draw, 40)), (3 * i + 1, words(draw, 30) + passage + words(draw, 30))]
+        rows += [(3 * i + 2, words(draw, 30) + ["start"] + edited + words(draw, 30))]
+    pairs = {f[:2] for f in found_in(spark, rows)}
+    assert sum((3 * i + 1, 3 * i) in pairs for i in range(300)) == 300
+    assert sum((3 * i + 2, 3 * i) in pairs for i in range(300)) >= 285
+
+
 def test_empty_table(spark):
     assert shared_passages(spark.createDataFrame([], SCHEMA)).collect() == []
 
