@@ -314,7 +314,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.8)
         .agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
         .where("lowest <> last")
     )
-    placed.where("first").join(shared.drop("last"), "seed").write.parquet(f"{path}-shared")
+    placed.join(shared.drop("last"), "seed").write.parquet(f"{path}-shared")
     held = spark.read.parquet(f"{path}-shared")
     sources = held.where(f"first and (holders <= {FEW} or doc_id = lowest)").select(
         "seed", *(F.col(name).alias(f"source_{name}") for name in ("doc_id", "at", "left", "right"))

@@ -62,6 +62,13 @@ def test_short_passages_are_found_whatever_their_seeds(spark):
     assert sum((3 * i + 2, 3 * i) in pairs for i in range(300)) >= 285
 
 
+def test_every_copy_within_a_document_is_found(spark):
+    draw = random.Random(7)
+    passage = words(draw, 400)
+    long = words(draw, 10) + passage + words(draw, 30) + passage + words(draw, 100) + passage[:80]
+    assert found_in(spark, [(1, passage), (2, long)]) == {(2, 1, 10, 400), (2, 1, 440, 400), (2, 1, 940, 80)}
+
+
 def test_empty_table(spark):
     assert shared_passages(spark.createDataFrame([], SCHEMA)).collect() == []
 
