@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-# label, a word that every mention holds, the name as a pattern, versions in use
+# label, a word that every mention holds (a version may be joined to it), the name as a pattern, versions in use
 LICENSES = (
-    ("gpl", "general", "(?:gnu )?general public license|gnu gpl", ("1 0", "2 0", "3 0", "2", "3")),
-    ("gpl", "gpl", "gpl(?:v?[123])?", ("1 0", "2 0", "3 0", "2", "3")),
+    ("gpl", "general", "(?:gnu )?general public license", ("1 0", "2 0", "3 0", "2", "3")),
+    ("gpl", "gpl", "(?:gnu )?gpl(?:v?[123])?", ("1 0", "2 0", "3 0", "2", "3")),
     ("lgpl", "lesser", "(?:gnu )?lesser general public license", ("2 1", "3 0", "3")),
     ("lgpl", "library", "gnu library general public license", ("2 0", "2")),
     ("lgpl", "lgpl", "lgpl(?:v?[23])?", ("2 0", "2 1", "3 0", "3")),
@@ -41,7 +41,8 @@ LICENSES = (
     ("artistic", "artistic", "artistic license", ("1 0", "2 0")),
     ("boost", "boost", "boost software license", ("1 0",)),
     ("zlib", "zlib", "zlib(?: libpng)? license", ()),
-    ("psf", "python", "python software foundation license|psf license", ("2",)),
+    ("psf", "python", "python software foundation license", ("2",)),
+    ("psf", "psf", "psf license", ("2",)),
     ("php", "php", "php license", ("3 0", "3 01")),
     ("ruby", "ruby", "ruby license", ()),
     ("openssl", "openssl", "openssl license", ()),
@@ -75,7 +76,7 @@ NOTICES = (
     ("copyright", "reserved", "all rights reserved", 0.5),
     ("public-domain", "domain", "(?:released|dedicated|placed) (?:in|in ?to) the public domain", 0.7),
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy", 0.95),
-    ("isc", "hereby", "permission to use copy modify and or distribute this software for any purpose", 0.95),
+    ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose", 0.95),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification", 0.95),
     ("mpl", "mozilla", "this source code form is subject to the terms of the mozilla public license", 0.95),
 )

@@ -69,7 +69,8 @@ def _detections(words: Column) -> Column:
         F.lit(json.dumps([rule._asdict() | {"pattern": f"(?<= )(?:{rule.pattern})(?= )"} for rule in rules])),
         "array<struct<rank: int, label: string, keyword: string, pattern: string, confidence: double>>",
     )
-    keywords = "|".join(sorted({rule.keyword for rule in rules}))
+    # Longer ones first: "cc" would also match at the start of "cc0".
+    keywords = "|".join(sorted({rule.keyword for rule in rules}, key=lambda word: (-len(word), word)))
 
     def matched(rule: Column) -> Column:
         return F.transform(

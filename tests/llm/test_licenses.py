@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from kosha.llm.license_rules import LICENSES, NOTICES
 from kosha.llm.licenses import PHRASES, find_licenses, licenses_job
 
 TEXTS = [
@@ -38,5 +39,17 @@ def test_specific_notice_hides_what_it_contains(spark):
     assert [sorted(set(r[0])) for r in rows] == [["apache-2.0"], ["cc-by", "cc-by-nc-4.0"], [], ["gpl-3.0"], ["gpl"]]
 
 
+def test_every_notice_holds_its_keyword():
+    for _, keyword, pattern, *_ in LICENSES + NOTICES:
+        for name in re.split(r"\|(?![^(]*\))", pattern):
+            assert keyword in re.sub(r"\(\?:[^)]*\)\?", "", name).split(), (keyword, name)
+
+
+def test_keywords_hide_no_notice(spark):
+    texts = ["Licensed under CC0 1.0", "under the PSF License", "licensed under the GNU GPL"]
+    rows = find_licenses(spark.createDataFrame([(t,) for t in texts], "text string")).select(F.transform("licenses", lambda d: d["label"])).collect()
+    assert [set(r[0]) for r in rows] == [{"cc0-1.0"}, {"psf"}, {"gpl"}]
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "text string")).collect() == []
