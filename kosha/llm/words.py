@@ -63,10 +63,11 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
         start = stop
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, in_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word; the words of row i are ``hashes[bounds[i]:bounds[i + 1]]``.
 
-    Null texts have no words.
+    ``in_word`` tells for each of the 256 byte values whether words contain it;
+    line feeds always part words.  Null texts have no words.
     """
     texts = pc.fill_null(texts, "")
     whole = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts), "\n")
@@ -75,7 +76,7 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     row_starts = np.concatenate(([0], np.cumsum(sizes + 1)))
 
     inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = in_word[data]
     edges = np.diff(inside)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
