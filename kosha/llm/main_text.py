@@ -106,11 +106,13 @@ def _rows(nodes: PageNodes, wanted: np.ndarray) -> pa.RecordBatch:
 
 
 def fit_main_text(pages: DataFrame, sample_pages: int = 1000, trees: int = 20, depth: int = 5) -> BoostedTrees:
-    """Fit the trees on ``sample_pages`` pages, chosen by a hash of the page and the same on every run."""
+    """Fit the trees on ``sample_pages`` different pages, chosen by a hash of the page and the same on every run."""
     spark = pages.sparkSession
     ship_package(spark)
     path = scratch_dir(spark, "page-blocks")
-    chosen = pages.where("html is not null").select("html").orderBy(F.xxhash64("html")).limit(sample_pages)
+    hashed = pages.where("html is not null").select("html", F.xxhash64("html").alias("hash"))
+    lowest = hashed.select("hash").distinct().orderBy("hash").limit(sample_pages)
+    chosen = hashed.join(F.broadcast(lowest), "hash").groupBy("hash").agg(F.first("html").alias("html")).select("html")
     chosen.repartition(8).mapInArrow(_training_rows, "label double, features array<double>").write.parquet(path)
     rows = spark.read.parquet(path).select("label", array_to_vector("features").alias("features"))
     if rows.select("label").distinct().count() < 2:
