@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosha.functions.embedding import Embedder, HashingEmbedder
-from kosha.operators.ann import build_ann_index
-from kosha.operators.embed import embed_fragments, embed_requests, estimate_cost, sample_fragments
+from kosha.operators.ann import AnnIndex, assign_cells, build_ann_index, load_ann_index, update_ann_index
+from kosha.operators.embed import embed_fragments, embed_requests, embed_texts, estimate_cost, sample_fragments
+from kosha.operators.integrity import assign_ids
 from kosha.operators.similarity import (
     SearchConfig,
     exact_candidates,
@@ -23,6 +24,7 @@ from kosha.operators.similarity import (
     valid_vectors,
 )
 from kosha.operators.text import clean_definitions
+from kosha.functions.vectors import is_valid_vector
 from kosha.session import scratch_dir
 from kosha.sources.tables import read_table, with_added
 from kosha.sources.vector_dumps import (
@@ -184,3 +186,47 @@ def rebuild_vector_store_job(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "sense_vectors"),
         scratch_dir(spark, "rebuild"),
     )
+
+
+def refresh_vector_store(
+    entries: DataFrame, index: AnnIndex, last_id: int, out_dir: str, embedder: Embedder = DEFAULT_MODEL
+) -> DataFrame:
+    """Bring a stored index up to date with the edited dictionary.
+
+    Vectors of entries that no longer exist are dropped.  Fragments of
+    definitions without any vector are embedded, get ids above ``last_id`` and
+    join the cell of the most similar stored centroid.  Everything else stays as
+    stored, so the cost follows the edits, and a second run changes nothing.
+
+    ``out_dir/added`` holds the new vectors with their text.  Returns all vectors
+    of the refreshed index: ``id, entry_id, pos, content, embedding, cell``, with
+    ``pos`` and ``content`` only for those added now.
+    """
+    spark = entries.sparkSession
+    known = entries.select(F.col("id").alias("entry_id")).where("entry_id is not null").distinct()
+    covered = index.vectors.select("entry_id").distinct()
+    missing = clean_definitions(entries).withColumnRenamed("id", "entry_id").join(covered, "entry_id", "left_anti")
+    missing.write.mode("errorifexists").parquet(f"{out_dir}/missing")
+    missing = spark.read.parquet(f"{out_dir}/missing")
+    report_cost(missing, embedder)
+    ids = assign_ids(missing.select("entry_id", "pos"), ["entry_id", "pos"], last_id)
+    embedded = embed_texts(missing.join(ids, ["entry_id", "pos"]), embedder)
+    embedded.where(is_valid_vector(F.col("embedding"), embedder.dim)).write.mode("errorifexists").parquet(f"{out_dir}/embedded")
+    usable = spark.read.parquet(f"{out_dir}/embedded")
+    placed = assign_cells(usable, index.centroids, embedder.dim, keep=["id", "entry_id", "pos", "content", "embedding"])
+    placed.write.mode("errorifexists").parquet(f"{out_dir}/added")
+    added = spark.read.parquet(f"{out_dir}/added")
+    vectors = update_ann_index(index, known, added).vectors
+    return vectors.join(added.select("id", "pos", "content"), "id", "left").select(
+        "id", "entry_id", "pos", "content", "embedding", "cell"
+    )
+
+
+def refresh_vector_store_job(spark: SparkSession, base_dir: str, index_path: str | None = None) -> DataFrame:
+    """Refresh the index of the stored vectors from the dictionary with the default model."""
+    from kosha.plans.ann import build_index
+
+    vectors = read_table(spark, base_dir, "sense_vectors")
+    index = load_ann_index(spark, index_path) if index_path else build_index(spark, base_dir)
+    last_id = max(int(df.agg(F.max("id")).first()[0] or 0) for df in (vectors, index.vectors))
+    return refresh_vector_store(read_table(spark, base_dir, "dict_entries"), index, last_id, scratch_dir(spark, "refresh"))
