@@ -103,6 +103,8 @@ SEARCH_LOG = _fields(
     ("text", STR),
 )
 
+SOURCE_LINES = _fields(("file", STR), ("line", LONG), ("text", STR))
+
 STAGE_TIMINGS = _fields(
     ("metric", STR),
     ("seconds", DOUBLE),
@@ -120,6 +122,7 @@ TABLES = {
     "source_records": SOURCE_RECORDS,
     "search_log": SEARCH_LOG,
     "stage_timings": STAGE_TIMINGS,
+    "source_lines": SOURCE_LINES,
 }
 
 # Result shapes.

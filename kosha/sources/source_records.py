@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kosha import schemas
 from kosha.operators.integrity import apply_defaults, assign_ids
-from kosha.session import ship_package
+from kosha.sources.source_file import read_source_file
 
 
 def _empty_strings():
@@ -31,43 +31,8 @@ RELATION_IMPORT_COLUMNS = [
 
 
 def read_source_yaml(spark: SparkSession, path: str) -> DataFrame:
-    """Parse a YAML list of headword records (one large file or many).
-
-    The file is split into records on the ``"\\n- "`` list separator by the
-    text reader itself (no whole file in one task), and each record is parsed
-    with ``yaml.safe_load`` in an Arrow-batched map.
-    """
-    import pandas as pd
-
-    ship_package(spark)
-    records = spark.read.option("lineSep", "\n- ").text(path)
-
-    def parse(batches):
-        import yaml
-
-        for pdf in batches:
-            out = []
-            for chunk in pdf["value"]:
-                text = chunk if chunk.lstrip().startswith("- ") else "- " + chunk
-                for rec in yaml.safe_load(text) or []:
-                    defs = [
-                        {"id": d.get("id"), "entry": d.get("entry"), "type": d.get("type")}
-                        for d in (rec.get("defs") or [])
-                    ]
-                    out.append(
-                        {
-                            "id": rec.get("id"),
-                            "head": rec.get("head"),
-                            "entry": rec.get("entry"),
-                            "phone": rec.get("phone"),
-                            "origin": rec.get("origin"),
-                            "info": rec.get("info"),
-                            "defs": defs,
-                        }
-                    )
-            yield pd.DataFrame(out, columns=[f.name for f in schemas.SOURCE_RECORDS.fields])
-
-    return records.mapInPandas(parse, schemas.SOURCE_RECORDS)
+    """Read a YAML list of headword records (one large file or many)."""
+    return read_source_file(spark, path)
 
 
 def _distinct_records(records: DataFrame) -> DataFrame:
@@ -85,7 +50,7 @@ def import_entries(records: DataFrame, start_after: int) -> DataFrame:
     Headwords: content = entry, initial = head, lang ``kannada``, phones =
     ``[phone]`` when non-empty, notes = non-empty origin and info joined by
     ``'; '``.  Definitions: one per distinct ``defs.id``; when copies differ
-    the copy in the record with the smallest id wins.
+    the first copy in the record with the smallest id wins.
     """
     recs = _distinct_records(records)
     heads = recs.select(
@@ -97,9 +62,9 @@ def import_entries(records: DataFrame, start_after: int) -> DataFrame:
         F.when(_non_empty(F.col("phone")), F.array(F.col("phone"))).otherwise(_empty_strings()).alias("phones"),
         F.array_join(F.filter(F.array("origin", "info"), _non_empty), "; ").alias("notes"),
     )
-    listed = recs.select(F.col("id").alias("_rid"), F.explode("defs").alias("d")).where(F.col("d.id").isNotNull())
+    listed = recs.select(F.col("id").alias("_rid"), F.posexplode("defs").alias("_pos", "d")).where(F.col("d.id").isNotNull())
     defs = listed.groupBy(F.col("d.id").alias("source_id")).agg(
-        F.min_by(F.col("d.entry"), F.col("_rid")).alias("content")
+        F.min_by(F.col("d.entry"), F.struct("_rid", "_pos")).alias("content")
     ).select(
         F.lit("def").alias("source_kind"),
         "source_id",
