@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kosha.llm.decontamination import find_leaks
 from kosha.llm.jaccard_join import similar_documents
+from kosha.llm.narrowing import without_rows
 from kosha.llm.pieces import encode_texts
 from kosha.llm.secrets import fit_markov_contrast, labelled_strings, mask_secrets
 from kosha.llm.toxicity import fit_toxicity, score_toxicity
@@ -28,20 +29,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    Texts without words and rows without an id are in no group and stay.  Of
-    rows that repeat an id, one stays.
+    Texts without words and rows without an id are in no group and stay.  Where
+    ids repeat, a document is an id with its text: of equal rows one stays, and
+    different texts are judged each on its own.
     """
+    named = docs.where("doc_id is not null")
+    repeated = not named.groupBy("doc_id").count().where("count > 1").isEmpty()
+    key = F.xxhash64("doc_id", "text") if repeated else F.col("doc_id")
+    named = named.withColumn("document", key)
     path = scratch_dir(spark, "near-copies")
-    similar_documents(docs).write.parquet(path)
-    groups = spark.read.parquet(path)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").union(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    ).select(docs.columns)
+    similar_documents(named.select(F.col("document").alias("doc_id"), "text")).write.parquet(path)
+    copies = spark.read.parquet(path).where("doc_id <> component_id").select(F.col("doc_id").alias("document")).distinct()
+    # Only ids travel; texts stay where they are.
+    kept = without_rows(named, copies)
+    if repeated:
+        kept = kept.dropDuplicates(["document"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
