@@ -35,3 +35,13 @@ def test_stages_keep_columns_and_take_effect(spark, sf0001, stages):
 def test_stages_accept_an_empty_table(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
     assert all(stage(spark, docs, sf0001).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_repeated_ids_lose_no_text(spark):
+    """Made-up rows: one id with two texts, one of which has a copy under another id."""
+    first, second = " ".join(f"a{i}" for i in range(40)), " ".join(f"b{i}" for i in range(40))
+    rows = [(1, first, "en", "s", 1), (1, second, "en", "s", 1), (1, second, "en", "s", 1), (2, first + " more", "en", "s", 1), (None, first, "en", "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert len(kept) == 3 and (1, second) in kept and (None, first) in kept
+    assert kept.count((1, first)) + kept.count((2, first + " more")) == 1
