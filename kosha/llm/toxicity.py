@@ -25,6 +25,8 @@ from kosha.session import scratch_dir, ship_package
 
 LENGTHS = (3, 4, 5)
 BUCKET_BITS = 20
+# Every character gives several n-grams of eight bytes, so slices are small.
+SLICE_BYTES = 1 << 17
 _PAD = " " * (max(LENGTHS) - 1)
 
 
@@ -71,7 +73,7 @@ def _document_counts(batches):
     for batch in batches:
         for label in (0, 1):
             texts = batch.column("text").filter(pc.equal(batch.column("label"), label))
-            for part in text_slices(texts):
+            for part in text_slices(texts, SLICE_BYTES):
                 counts[label] += np.bincount(_present(part, everything)[1], minlength=1 << BUCKET_BITS)
     used = np.flatnonzero(counts.any(axis=0))
     yield pa.RecordBatch.from_arrays(
@@ -93,7 +95,7 @@ class ToxicityModel:
             table = np.zeros(1 << BUCKET_BITS)
             table[buckets] = weights
             wanted, scores = table != 0, [np.empty(0)]
-            for part in text_slices(texts):
+            for part in text_slices(texts, SLICE_BYTES):
                 rows, found = _present(part, wanted)
                 total = intercept + np.bincount(rows, weights=table[found], minlength=len(part))
                 scores.append(1 / (1 + np.exp(-np.clip(total, -500, 500))))
@@ -141,7 +143,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 5000,
         place = np.full(1 << BUCKET_BITS, -1)
         place[buckets] = np.arange(len(buckets))
         rows = []
-        for part in text_slices(texts):
+        for part in text_slices(texts, SLICE_BYTES):
             values = np.zeros((len(part), len(buckets)))
             row, found = _present(part, place >= 0)
             values[row, place[found]] = ratios[place[found]]
