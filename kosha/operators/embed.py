@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kosha.functions.embedding import Embedder
+from kosha.functions.embedding import Embedder, RemoteEmbedder
 from kosha.operators.ranking import ordinal_by_buckets
 from kosha.session import scratch_dir
 
@@ -89,17 +92,50 @@ def embed_fragments(fragments: DataFrame, embedder: Embedder) -> DataFrame:
     return embedded.select("id", "pos", F.lit(embedder.label).alias("model"), "embedding")
 
 
-def embed_fragments_with_service(fragments: DataFrame, embedder: Embedder, max_concurrency: int = 5) -> DataFrame:
+def paid_vectors(spark: SparkSession, store: str, model: str) -> DataFrame:
+    """``text_hash, embedding`` of every text that ``model`` has answered into ``store``."""
+    schema = "text_hash string, embedding array<float>, model string"
+    try:
+        stored = spark.read.schema(schema).parquet(store)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], schema)
+    # Two runs at once may both have paid for a text.
+    return stored.where(F.col("model") == model).select("text_hash", "embedding").dropDuplicates(["text_hash"])
+
+
+def pay_for_texts(texts: DataFrame, embedder: RemoteEmbedder, store: str, max_concurrency: int = 5) -> None:
+    """Send the service every ``_text`` that ``store`` has no vector for, and store its answers.
+
+    The texts go in rounds of ``max_concurrency`` tasks with about one request
+    each, and every round is stored before the next begins.  A lost task repeats
+    its own request, and a run that is broken off is taken up where it stopped.
+    """
+    spark = texts.sparkSession
+    hashed = texts.select("_text", F.sha2(F.coalesce("_text", F.lit("")), 256).alias("text_hash")).dropDuplicates(["text_hash"])
+    path = scratch_dir(spark, "unpaid-texts")
+    hashed.join(paid_vectors(spark, store, embedder.label).select("text_hash"), "text_hash", "left_anti").write.parquet(path)
+    unpaid = spark.read.parquet(path)
+    rounds = math.ceil(unpaid.count() / (max_concurrency * embedder.batch_size))
+    for number in range(rounds):
+        part = unpaid.where(F.pmod(F.xxhash64("text_hash"), F.lit(rounds)) == number).repartition(max_concurrency)
+        answers = part.select("text_hash", embedder.embed(F.col("_text")).alias("embedding"), F.lit(embedder.label).alias("model"))
+        answers.write.mode("append").partitionBy("model").parquet(store)
+
+
+def embed_fragments_with_service(
+    fragments: DataFrame, embedder: RemoteEmbedder, max_concurrency: int = 5, store: str | None = None
+) -> DataFrame:
     """``id, pos, model, embedding`` through a hosted service.
 
-    Distinct texts are spread over ``max_concurrency`` partitions, which caps
-    the number of tasks calling the service at once; each task sends its
-    texts in the embedder's batch size.  The vectors are stored before they are
-    used, so that the service is paid once however often the result is read.
+    Each distinct text is sent once, and ``store``, a folder of paid vectors, is
+    asked first.  Kept from run to run, it limits the price to new texts; without
+    one, the vectors of this run are kept in a folder of its own.
     """
-    texts = fragments.select(F.col("content").alias("_text")).distinct().repartition(max_concurrency)
-    path = scratch_dir(fragments.sparkSession, "service-vectors")
-    texts.select("_text", embedder.embed(F.col("_text")).alias("embedding")).write.parquet(path)
-    vectors = fragments.sparkSession.read.parquet(path)
-    joined = fragments.join(vectors, fragments["content"].eqNullSafe(vectors["_text"]), "inner")
+    spark = fragments.sparkSession
+    store = store or scratch_dir(spark, "paid-vectors")
+    pay_for_texts(fragments.select(F.col("content").alias("_text")), embedder, store, max_concurrency)
+    hashed = fragments.withColumn("text_hash", F.sha2(F.coalesce("content", F.lit("")), 256))
+    joined = hashed.join(paid_vectors(spark, store, embedder.label), "text_hash")
     return joined.select("id", "pos", F.lit(embedder.label).alias("model"), "embedding")
