@@ -21,6 +21,7 @@ from kosha.sources.source_records import (
     import_relations,
 )
 from kosha.sources.tables import read_table
+from kosha.sources.versions import read_files, touched_files, write_version
 
 log = logging.getLogger("kosha.maintenance")
 
@@ -52,15 +53,33 @@ def write_versions(out_dir: str, **tables: DataFrame) -> None:
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
 
 
+# Columns through which each table refers to entries.
+ENTRY_COLUMNS = {"dict_entries": ["id"], "dict_relations": ["from_id", "to_id"], "dict_comments": ["from_id", "to_id"]}
+
+
+def _cascade(spark: SparkSession, base_dir: str, ids: DataFrame, change, out_dir: str, report: str) -> DataFrame:
+    """Apply ``change(entries, relations, comments)`` to the files that hold one of ``ids``.
+
+    Writes a new version of each table that shares all other files with the old
+    one, and returns the stored report of ``change``.
+    """
+    tables = {name: read_table(spark, base_dir, name) for name in ENTRY_COLUMNS}
+    touched = {name: touched_files(table, ids, ENTRY_COLUMNS[name]) for name, table in tables.items()}
+    rows, *changed = change(*(read_files(spark, touched[name], table.schema) for name, table in tables.items()))
+    rows.write.mode("errorifexists").parquet(f"{out_dir}/{report}")
+    for (name, table), new in zip(tables.items(), changed):
+        write_version(table, touched[name], new, f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/{report}")
+
+
 def purge_entries(spark: SparkSession, base_dir: str, doomed: DataFrame, out_dir: str) -> DataFrame:
     """Delete ``doomed`` entries with their relations and comments; write the
     new table versions under ``out_dir`` and return what was removed."""
-    t = _tables(spark, base_dir)
-    removed, e, r, c = integrity.cascade_delete(t["dict_entries"], t["dict_relations"], t["dict_comments"], doomed)
-    removed_path = f"{out_dir}/removed"
-    removed.write.mode("errorifexists").parquet(removed_path)
-    write_versions(out_dir, dict_entries=e, dict_relations=r, dict_comments=c)
-    return spark.read.parquet(removed_path)
+
+    def delete(entries: DataFrame, relations: DataFrame, comments: DataFrame):
+        return integrity.cascade_delete(entries, relations, comments, doomed)
+
+    return _cascade(spark, base_dir, doomed.select("id"), delete, out_dir, "removed")
 
 
 def cascade_delete_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,12 +91,11 @@ def cascade_delete_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rekey_entries(spark: SparkSession, base_dir: str, mapping: DataFrame, out_dir: str) -> DataFrame:
     """Apply an ``(old_id, new_id)`` mapping; write new table versions; return the changes."""
-    t = _tables(spark, base_dir)
-    changes, e, r, c = integrity.cascade_rekey(t["dict_entries"], t["dict_relations"], t["dict_comments"], mapping)
-    changes_path = f"{out_dir}/changes"
-    changes.write.mode("errorifexists").parquet(changes_path)
-    write_versions(out_dir, dict_entries=e, dict_relations=r, dict_comments=c)
-    return spark.read.parquet(changes_path)
+
+    def rekey(entries: DataFrame, relations: DataFrame, comments: DataFrame):
+        return integrity.cascade_rekey(entries, relations, comments, mapping)
+
+    return _cascade(spark, base_dir, mapping.select("old_id"), rekey, out_dir, "changes")
 
 
 def guid_copy_mapping(entries: DataFrame) -> DataFrame:
