@@ -6,7 +6,7 @@ whole table of keys is answered in one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kosha.functions.text import ascii_words, prefix_key
@@ -57,15 +57,20 @@ def lookup_by_tags(entries: DataFrame, tags: list[str]) -> DataFrame:
     return entries.where(F.col("tags") == wanted).select("id", "content", "lang", "tags").distinct()
 
 
+def _word_bit(word: Column) -> Column:
+    """One of 64 bits for each word; an entry with all words of a text also has all of their bits."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))
+
+
 def match_tokens(texts: DataFrame, entries: DataFrame) -> DataFrame:
     """Entries whose stored tokens contain every ASCII word of a text.
 
     Returns ``text, entry_id, n_tokens``.  Each text is joined to the posting
     list of its rarest word only (ties: all of the rarest words, which is
-    still exact since a match must contain every word), then candidates are
-    checked for the remaining words with array functions.  Common words thus
-    never produce a text x entry product larger than the rarest word's
-    posting list.  Texts (some are hundreds of words long) are replaced by
+    still exact since a match must contain every word).  Postings carry a
+    signature of all words of their entry, which rules out nearly every entry
+    that lacks a word of the text before any array is joined; what is left is
+    checked with array functions.  Texts (some are hundreds of words long) are replaced by
     dense ids before their words are exploded, so only ids and words travel
     through the shuffles.
     """
@@ -73,18 +78,25 @@ def match_tokens(texts: DataFrame, entries: DataFrame) -> DataFrame:
     ids = assign_ids(words, ["text"], 0).withColumnRenamed("id", "text_id")
     keyed = words.join(ids, "text", "inner")
     ents = entries.select(F.col("id").alias("entry_id"), "tokens").where(F.size("tokens") > 0).distinct()
-    postings = ents.select("entry_id", F.explode(F.array_distinct("tokens")).alias("word"))
+    postings = ents.select(
+        "entry_id", F.explode(F.array_distinct("tokens")).alias("word"),
+        F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseOR(_word_bit(word))).alias("entry_bits"),
+    )
     freq = postings.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     text_words = keyed.select("text_id", F.explode("words").alias("word")).join(freq, "word", "left")
     # A word absent from every entry (null df) makes the text match nothing.
     per_text = (
         text_words.groupBy("text_id")
-        .agg(F.count("df").alias("_known"), F.count(F.lit(1)).alias("_n"), F.min("df").alias("_min_df"))
+        .agg(F.count("df").alias("_known"), F.count(F.lit(1)).alias("_n"), F.min("df").alias("_min_df"), F.bit_or(_word_bit(F.col("word"))).alias("text_bits"))
         .where(F.col("_known") == F.col("_n"))
-        .select("text_id", "_min_df")
+        .select("text_id", "_min_df", "text_bits")
     )
     rarest = text_words.join(per_text, "text_id", "inner").where(F.col("df") == F.col("_min_df"))
-    cands = rarest.select("text_id", "word").join(postings, "word", "inner").select("text_id", "entry_id")
+    cands = (
+        rarest.select("text_id", "text_bits", "word").join(postings, "word", "inner")
+        .where(F.col("text_bits").bitwiseAND(F.col("entry_bits")) == F.col("text_bits"))
+        .select("text_id", "entry_id")
+    )
     # A text with more distinct words than an entry has tokens cannot match
     # it; the remaining pairs stop checking at the first missing word.
     checked = (
