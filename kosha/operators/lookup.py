@@ -70,9 +70,9 @@ def match_tokens(texts: DataFrame, entries: DataFrame) -> DataFrame:
     still exact since a match must contain every word).  Postings carry a
     signature of all words of their entry, which rules out nearly every entry
     that lacks a word of the text before any array is joined; what is left is
-    checked with array functions.  Texts (some are hundreds of words long) are replaced by
-    dense ids before their words are exploded, so only ids and words travel
-    through the shuffles.
+    checked with array functions.  Texts (some are hundreds of words long) are
+    replaced by dense ids before their words are exploded, so only ids and words
+    travel through the shuffles.
     """
     words = texts.select("text", ascii_words(F.col("text")).alias("words")).where(F.size("words") > 0)
     ids = assign_ids(words, ["text"], 0).withColumnRenamed("id", "text_id")
