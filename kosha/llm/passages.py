@@ -1,17 +1,18 @@
 """Fuzzy passages that documents share, by collinear chaining of k-mer seeds.
 
-1. Every document is reduced to seeds: a quarter of its five-word k-mers, chosen
-   by their own hash, so an edit hides only the seeds it touches.  A run without
-   a chosen k-mer gives its lowest one.
-2. Seeds are joined.  Every two holders of a seed that few documents hold are
-   matched.  All holders of a common seed are matched with the smallest doc_id
-   among them, and so are all holders of a common sequence of such seeds that is
-   about as long as a passage.  A passage in a third of the corpus then costs
-   a few matches per document and not one per pair.
-3. The matches of two documents are chained: in order in both texts, with a cost
-   for gaps.
-4. Chains are aligned word by word, cut where the texts differ, extended at both
-   ends, and kept if long and similar enough.
+1. Exact copies of a text are set aside: they share all of it with the first one.
+2. Every other document is reduced to seeds: a quarter of its five-word k-mers,
+   chosen by their own hash, so an edit hides only the seeds it touches.  A run
+   without a chosen k-mer gives its lowest one.
+3. Every two holders of a rare seed are matched.  A common seed is joined with each
+   common seed that follows within a passage's length, and every two holders of
+   such a link are matched if it is rare.  Holders of a common link share about
+   a passage already, so all are matched with the smallest doc_id among them.
+   A passage in a third of the corpus then costs a few matches per document.
+4. The matches of two documents are chained through a Fenwick tree: in order in
+   both texts, with a cost for gaps.
+5. The stretches around each chain are aligned word by word, cut where the texts
+   differ, extended at both ends, and kept if long and similar enough.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from kosha.llm.narrowing import only_documents
+from kosha.llm.narrowing import only_documents, without_rows
 from kosha.llm.words import as_longs, hash_words, mix, shingle, text_slices
-from kosha.session import reliable_checkpoint, scratch_dir, ship_package
+from kosha.session import scratch_dir, ship_package
 
 WIDTH = 5
 RUN = 16
@@ -40,8 +41,15 @@ FEW = 16
 # Words beside a seed that are compared, by one bit each, before any text is read.
 BESIDE = 16
 SHORT_CHAIN = 8
-
-CHAINS = "array<struct<at: array<int>, source_at: array<int>>>"
+# Stretches of text begin and end at multiples of BLOCK words, so that documents that
+# share a passage ask for the same stretch of its source.
+BLOCK = 64
+
+WORD = r"[^\x20\x09-\x0D]+"
+CHAINS = (
+    "array<struct<own_first: int, own_last: int, source_first: int, source_last: int, "
+    "chains: array<struct<at: array<int>, source_at: array<int>>>>>"
+)
 PASSAGES = "array<struct<start_word: int, n_words: int, source_start_word: int, source_n_words: int, identity: double>>"
 
 
@@ -73,57 +81,111 @@ def _following_bits(hashes: np.ndarray) -> np.ndarray:
     return bits & ((1 << BESIDE) - 1)
 
 
+def _distinct_seeds():
+    @arrow_udf("array<long>")
+    def seeds(texts: pa.Array) -> pa.Array:
+        found, ends = [np.empty(0, np.uint64)], [0]
+        for part in text_slices(texts):
+            hashes, bounds = hash_words(part)
+            for row in range(len(part)):
+                kmers = shingle(hashes[bounds[row] : bounds[row + 1]], WIDTH)
+                found.append(np.unique(kmers[seed_places(kmers)]))
+                ends.append(ends[-1] + len(found[-1]))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(as_longs(np.concatenate(found))))
+
+    return seeds
+
+
+def _first_places(keys: np.ndarray) -> np.ndarray:
+    """Whether each key stands at its first place."""
+    first = np.zeros(len(keys), dtype=bool)
+    first[np.unique(keys, return_index=True)[1]] = True
+    return first
+
+
 def _seeds():
-    @arrow_udf("array<struct<seed: long, at: int, first: boolean, left: int, right: int>>")
+    @arrow_udf("array<struct<seed: long, at: int, first: boolean, beside: int>>")
     def seeds(texts: pa.Array) -> pa.Array:
-        columns, ends = [[np.empty(0, kind)] for kind in (np.uint64, np.int32, bool, np.int32, np.int32)], [0]
+        columns, ends = [[np.empty(0, kind)] for kind in (np.uint64, np.int32, bool, np.int32)], [0]
         for part in text_slices(texts):
             hashes, bounds = hash_words(part)
             right, left = _following_bits(hashes), _following_bits(hashes[::-1])
             for row in range(len(part)):
                 kmers = shingle(hashes[bounds[row] : bounds[row + 1]], WIDTH)
                 places = seed_places(kmers)
-                first = np.zeros(len(places), dtype=bool)
-                first[np.unique(kmers[places], return_index=True)[1]] = True
                 whole = places + bounds[row]
-                found = kmers[places], places.astype(np.int32), first, left[len(hashes) - whole], right[whole + WIDTH]
-                for column, values in zip(columns, found):
+                beside = left[len(hashes) - whole] << BESIDE | right[whole + WIDTH]
+                for column, values in zip(columns, (kmers[places], places.astype(np.int32), _first_places(kmers[places]), beside)):
                     column.append(values)
                 ends.append(ends[-1] + len(places))
         values = [np.concatenate(column) for column in columns]
         found = pa.StructArray.from_arrays(
-            [pa.array(as_longs(values[0])), *map(pa.array, values[1:])], names=["seed", "at", "first", "left", "right"]
+            [pa.array(as_longs(values[0])), *map(pa.array, values[1:])], names=["seed", "at", "first", "beside"]
         )
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
 
     return seeds
 
 
-def _sequences(min_words: int):
-    """Column function: hashes of all runs of seeds that can be those of a passage."""
-    shortest, longest = max(1, min_words - WIDTH - 2 * (RUN - 1)), max(1, min_words - WIDTH)
+def _links(min_words: int):
+    """Column function: a key for every two common seeds that fit into one passage."""
+    reach = max(WIDTH, min_words - WIDTH)
 
-    @arrow_udf("array<struct<seed: long, at: int>>")
-    def sequences(found: pa.Array) -> pa.Array:
-        keys, places, ends = [np.empty(0, np.uint64)], [np.empty(0, np.int32)], [0]
+    @arrow_udf("array<struct<seed: long, at: int, first: boolean>>")
+    def links(found: pa.Array) -> pa.Array:
+        columns, ends = [[np.empty(0, kind)] for kind in (np.uint64, np.int32, bool)], [0]
         for row in range(len(found)):
             seeds = found[row].values
             at, values = seeds.field("at").to_numpy(), seeds.field("seed").to_numpy().view(np.uint64)
-            total, count = values, 0
+            keys, places = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
             for step in range(1, len(at)):
                 apart = at[step:] - at[:-step]
-                if apart.min() > longest:
+                if apart.min() > reach:
                     break
-                total = mix(total[:-1] * np.uint64(3) + values[step:])
-                wanted = (apart >= shortest) & (apart <= longest)
-                keys.append(total[wanted])
+                wanted = (apart >= WIDTH) & (apart <= reach)
+                keys.append(mix(values[:-step][wanted] * np.uint64(3) + values[step:][wanted]))
                 places.append(at[:-step][wanted])
-                count += int(wanted.sum())
-            ends.append(ends[-1] + count)
-        made = pa.StructArray.from_arrays([pa.array(as_longs(np.concatenate(keys))), pa.array(np.concatenate(places))], names=["seed", "at"])
+            keys, places = np.concatenate(keys), np.concatenate(places)
+            order = np.argsort(places, kind="stable")
+            for column, made in zip(columns, (keys[order], places[order], _first_places(keys[order]))):
+                column.append(made)
+            ends.append(ends[-1] + len(keys))
+        values = [np.concatenate(column) for column in columns]
+        made = pa.StructArray.from_arrays([pa.array(as_longs(values[0])), *map(pa.array, values[1:])], names=["seed", "at", "first"])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), made)
 
-    return sequences
+    return links
+
+
+class HighestBefore:
+    """A Fenwick tree that gives the highest value put in at any place before another."""
+
+    def __init__(self, size: int):
+        self.values: list[tuple[float, int]] = [(-np.inf, -1)] * (size + 1)
+
+    def put(self, place: int, value: tuple[float, int]) -> None:
+        place += 1
+        while place < len(self.values):
+            if value > self.values[place]:
+                self.values[place] = value
+            place += place & -place
+
+    def before(self, place: int) -> tuple[float, int]:
+        best = self.values[0]
+        while place:
+            best = max(best, self.values[place])
+            place &= place - 1
+        return best
+
+
+def _cut_at_gaps(chain: list[int], at: list[int], source_at: list[int]) -> list[list[int]]:
+    """Cut a chain where neighbours are more than LONGEST_GAP words apart in either text."""
+    parts = [chain[:1]]
+    for a, b in zip(chain, chain[1:]):
+        if max(at[b] - at[a], source_at[b] - source_at[a]) > LONGEST_GAP:
+            parts.append([])
+        parts[-1].append(b)
+    return parts
 
 
 def chain_matches(at: list[int], source_at: list[int]) -> list[list[int]]:
@@ -133,21 +195,16 @@ def chain_matches(at: list[int], source_at: list[int]) -> list[list[int]]:
     Neighbours in a chain are at most LONGEST_GAP words apart in either text.
     """
     order = sorted(range(len(at)), key=lambda i: (at[i], -source_at[i]))
-    worth, before, oldest = [0.0] * len(at), [-1] * len(at), 0
-    score = [1.0] * len(at)
-    for place, i in enumerate(order):
-        here, there = at[i], source_at[i]
-        while at[order[oldest]] < here - LONGEST_GAP:
-            oldest += 1
-        distance, best = GAP_COST * (here + there) / 2, -np.inf
-        for j in order[oldest:place]:
-            if worth[j] > best and at[j] < here and there - LONGEST_GAP <= source_at[j] < there:
-                best, before[i] = worth[j], j
+    if len({a - b for a, b in zip(at, source_at)}) == 1:
+        return _cut_at_gaps(order, at, source_at)
+    rank = {place: i for i, place in enumerate(sorted(set(source_at)))}
+    tree, before, score = HighestBefore(len(rank)), [-1] * len(at), [1.0] * len(at)
+    for i in order:
+        distance = GAP_COST * (at[i] + source_at[i]) / 2
+        best, j = tree.before(rank[source_at[i]])
         if best > distance:
-            score[i] = 1 + best - distance
-        else:
-            before[i] = -1
-        worth[i] = score[i] + distance
+            score[i], before[i] = 1 + best - distance, j
+        tree.put(rank[source_at[i]], (score[i] + distance, i))
     used, chains = [False] * len(at), []
     for i in sorted(order, key=lambda i: -score[i]):
         chain = []
@@ -156,36 +213,58 @@ def chain_matches(at: list[int], source_at: list[int]) -> list[list[int]]:
             chain.append(i)
             i = before[i]
         if chain:
-            chains.append(chain[::-1])
+            chains += _cut_at_gaps(chain[::-1], at, source_at)
     return chains
 
 
-def _first_and_last_sources(matches: list[dict]) -> list[dict]:
-    """Of several matches at one place, those with the first and the last source place.
-
-    Sequences that start at one place can stand at many places of a repetitive source.
-    """
-    kept = {}
-    for match in sorted(matches, key=lambda m: (m["at"], m["source_at"], m["alike"])):
-        same = kept.setdefault(match["at"], {})
-        same["last" if same and same["first"]["source_at"] != match["source_at"] else "first"] = match
-    return [match for same in kept.values() for match in same.values()]
+def neighbouring(chains: list[tuple[list[int], list[int]]]) -> list[dict]:
+    """Put chains whose stretches touch in both texts together, with those stretches in blocks."""
+    groups: list[dict] = []
+    for at, source_at in sorted(chains):
+        first, last = max(at[0] - BLOCK, 0) // BLOCK, (at[-1] + WIDTH + BLOCK) // BLOCK
+        source_first, source_last = max(source_at[0] - BLOCK, 0) // BLOCK, (source_at[-1] + WIDTH + BLOCK) // BLOCK
+        group = groups[-1] if groups else None
+        if group and first <= group["own_last"] and source_first <= group["source_last"] and group["source_first"] <= source_last:
+            group["own_last"] = max(last, group["own_last"])
+            group["source_first"] = min(source_first, group["source_first"])
+            group["source_last"] = max(source_last, group["source_last"])
+        else:
+            group = {"own_first": first, "own_last": last, "source_first": source_first, "source_last": source_last, "chains": []}
+            groups.append(group)
+        group["chains"].append({"at": at, "source_at": source_at})
+    return groups
 
 
 def _chains():
+    chain = pa.struct([("at", pa.list_(pa.int32())), ("source_at", pa.list_(pa.int32()))])
+    edges = [(name, pa.int32()) for name in ("own_first", "own_last", "source_first", "source_last")]
+
     @arrow_udf(CHAINS)
     def chains(matches: pa.Array) -> pa.Array:
         found = []
-        for row in matches.to_pylist():
-            row = _first_and_last_sources(row)
-            at, source_at, alike = ([m[name] for m in row] for name in ("at", "source_at", "alike"))
-            chains = (c for c in chain_matches(at, source_at) if at[c[-1]] - at[c[0]] >= SHORT_CHAIN or any(alike[i] for i in c))
-            found.append([{"at": [at[i] for i in c], "source_at": [source_at[i] for i in c]} for c in chains])
-        return pa.array(found, pa.list_(pa.struct([("at", pa.list_(pa.int32())), ("source_at", pa.list_(pa.int32()))])))
+        for row in matches:
+            at, source_at, alike = (row.values.field(name).to_pylist() for name in ("at", "source_at", "alike"))
+            kept = (c for c in chain_matches(at, source_at) if at[c[-1]] - at[c[0]] >= SHORT_CHAIN or any(alike[i] for i in c))
+            found.append(neighbouring([([at[i] for i in c], [source_at[i] for i in c]) for c in kept]))
+        return pa.array(found, pa.list_(pa.struct([*edges, ("chains", pa.list_(chain))])))
 
     return chains
 
 
+def _stretches():
+    """Column function: the word hashes (32 bits each) of the wanted blocks of a text."""
+
+    @arrow_udf("array<struct<first: int, last: int, words: binary>>")
+    def stretches(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        rows = []
+        for text, ranges in zip(texts, wanted.to_pylist()):
+            words = hash_words(pa.array([text.as_py()], pa.string()))[0].astype(np.uint32)
+            rows.append([r | {"words": words[r["first"] * BLOCK : (r["last"] + 1) * BLOCK].tobytes()} for r in ranges])
+        return pa.array(rows, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("words", pa.binary())])))
+
+    return stretches
+
+
 def _equal_words(left: np.ndarray, right: np.ndarray) -> int:
     """Length of the longest common subsequence of two short stretches."""
     if len(left) == len(right) and (left == right).all():
@@ -260,11 +339,17 @@ def find_passages(own: np.ndarray, source: np.ndarray, chains: list[dict], min_w
 
 def _aligner(min_words: int, identity: float):
     @arrow_udf(PASSAGES)
-    def passages(texts: pa.Array, sources: pa.Array, found: pa.Array) -> pa.Array:
+    def passages(own: pa.Array, own_first: pa.Array, source: pa.Array, source_first: pa.Array, found: pa.Array) -> pa.Array:
         rows, names = [], ["start_word", "n_words", "source_start_word", "source_n_words", "identity"]
-        for text, source, row in zip(texts, sources, found):
-            own, other = (hash_words(pa.array([t.as_py()], pa.string()))[0] for t in (text, source))
-            rows.append([dict(zip(names, a)) for a in find_passages(own, other, row.as_py(), min_words, identity)])
+        for *stretches, chains in zip(own, own_first, source, source_first, found.to_pylist()):
+            words, skipped, source_words, source_skipped = (value.as_py() for value in stretches)
+            skipped, source_skipped = skipped * BLOCK, source_skipped * BLOCK
+            moved = [{"at": [a - skipped for a in c["at"]], "source_at": [a - source_skipped for a in c["source_at"]]} for c in chains]
+            texts = (np.frombuffer(value, dtype=np.uint32) for value in (words, source_words))
+            rows.append([
+                dict(zip(names, (start + skipped, size, source_start + source_skipped, source_size, share)))
+                for start, size, source_start, source_size, share in find_passages(*texts, moved, min_words, identity)
+            ])
         kinds = [pa.int32()] * 4 + [pa.float64()]
         return pa.array(rows, pa.list_(pa.struct(list(zip(names, kinds)))))
 
@@ -280,8 +365,8 @@ def _alike(min_words: int) -> Column:
     if min_words < SHORT_CHAIN + WIDTH + 2 * BESIDE:
         return F.lit(True)
     tests = []
-    for side in ("left", "right"):
-        own, other = F.col(side), F.col(f"source_{side}")
+    for side in (0, BESIDE):
+        own, other = (F.shiftright(name, side).bitwiseAND(F.lit((1 << BESIDE) - 1)) for name in ("beside", "source_beside"))
         for shift in range(3):
             kept = (1 << (BESIDE - shift)) - 1
             for a, b in ((own, other), (other, own))[: 1 + bool(shift)]:
@@ -289,6 +374,23 @@ def _alike(min_words: int) -> Column:
     return reduce(Column.__or__, tests)
 
 
+def _matches(held: DataFrame, alike: Column) -> DataFrame:
+    """Match the holders of each seed: every two of them if it is rare, else all with the smallest.
+
+    ``held`` has a row per place, with the number of ``holders`` and the ``lowest`` of them.
+    """
+    payload = [name for name in ("doc_id", "at", "beside") if name in held.columns]
+    sources = held.where(f"first and (holders <= {FEW} or doc_id = lowest)").select("seed", *(F.col(name).alias(f"source_{name}") for name in payload))
+    return held.join(sources, "seed").where("doc_id > source_doc_id").select("doc_id", "source_doc_id", "at", "source_at", alike.alias("alike"))
+
+
+def _copies(docs: DataFrame, min_words: int) -> DataFrame:
+    """Texts of ``min_words`` words or more that an earlier document has exactly."""
+    texts = docs.select("doc_id", "mark", F.length("text").alias("size"), F.regexp_count("text", F.lit(WORD)).alias("n_words"))
+    first = texts.groupBy("mark", "size").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last")).where("source_doc_id < last")
+    return texts.join(first.drop("last"), ["mark", "size"]).where(f"doc_id > source_doc_id and n_words >= {int(min_words)}").drop("size").distinct()
+
+
 def shared_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.8) -> DataFrame:
     """List passages of at least ``min_words`` words that also occur in another document.
 
@@ -297,49 +399,58 @@ def shared_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.8)
     words, and ``identity``, the share of equal words, at least the given one.
     Of several sources found for the same words, the smallest is named; sources
     that cover a passage differently have a row each.  The smallest document that
-    holds a passage appears only as a source.
+    holds a passage appears only as a source.  An exact copy of a text has one
+    row, which covers all of it; the passages inside are listed for the first copy.
 
     Null and empty texts have no passages, and rows with a null doc_id can't be
     named and are left out.  Rows that repeat a doc_id count as one document
-    and repeat its passages at most.  Other columns are ignored.
+    and repeat its passages at most.  An empty table gives no rows.  Other columns
+    are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    path = scratch_dir(spark, "passage-seeds")
-    docs.select("doc_id", F.inline(_seeds().asNondeterministic()("text"))).write.parquet(path)
-    placed = spark.read.parquet(path)
-    shared = (
-        placed.where("first").groupBy("seed")
-        .agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
-        .where("lowest <> last")
-    )
-    placed.join(shared.drop("last"), "seed").write.parquet(f"{path}-shared")
-    held = spark.read.parquet(f"{path}-shared")
-    sources = held.where(f"first and (holders <= {FEW} or doc_id = lowest)").select(
-        "seed", *(F.col(name).alias(f"source_{name}") for name in ("doc_id", "at", "left", "right"))
-    )
-    matches = held.join(sources, "seed").where("doc_id > source_doc_id").select("doc_id", "source_doc_id", "at", "source_at", _alike(min_words).alias("alike"))
+    # A shorter text has too few words.
+    docs = docs.select("doc_id", "text").where(f"doc_id is not null and length(text) >= {2 * int(min_words) - 1}").withColumn("mark", F.xxhash64("text"))
+    path = scratch_dir(spark, "passages")
+    _copies(docs, min_words).write.parquet(f"{path}-copies")
+    copies = spark.read.parquet(f"{path}-copies")
+    distinct = without_rows(docs, copies.select("doc_id", "mark")).select("doc_id", "text")
+
+    seeds = distinct.select(F.explode(_distinct_seeds().asNondeterministic()("text")).alias("seed"))
+    shared = seeds.groupBy("seed").agg(F.count("*").alias("holders")).where("holders > 1")
+    placed = distinct.select("doc_id", F.inline(_seeds().asNondeterministic()("text")))
+    placed.join(shared, "seed").write.parquet(f"{path}-seeds")
+    held = spark.read.parquet(f"{path}-seeds")
+    lowest = held.groupBy("seed").agg(F.min("doc_id").alias("lowest"))
+
     common = held.where(f"holders > {FEW}").groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("at", "seed"))).alias("seeds"))
-    common.select("doc_id", F.inline(_sequences(min_words)("seeds"))).write.parquet(f"{path}-sequences")
-    sequences = spark.read.parquet(f"{path}-sequences")
-    origins = sequences.groupBy("seed").agg(F.min("doc_id").alias("source_doc_id"), F.min_by("at", "doc_id").alias("source_at"))
-    long_matches = sequences.join(origins, "seed").where("doc_id > source_doc_id").select("doc_id", "source_doc_id", "at", "source_at", F.lit(True).alias("alike"))
-    # A document has at most FEW matches, and those of its sequences, for each of its seeds.
+    common.write.parquet(f"{path}-common")
+    links = spark.read.parquet(f"{path}-common").select("doc_id", F.inline(_links(min_words).asNondeterministic()("seeds")))
+    holders = links.where("first").groupBy("seed").agg(F.count("*").alias("holders"), F.min("doc_id").alias("lowest")).where("holders > 1")
+    matches = _matches(held.join(lowest, "seed"), _alike(min_words)).union(_matches(links.join(holders, "seed"), F.lit(True)))
+    # A document has at most FEW matches for each of its seeds and links.
     pairs = (
-        matches.union(long_matches).groupBy("doc_id", "source_doc_id")
+        matches.groupBy("doc_id", "source_doc_id")
         .agg(F.collect_set(F.struct("at", "source_at", "alike")).alias("matches"), F.min("at").alias("first"), F.max("at").alias("last"), F.max("alike").alias("alike"))
         .where(F.col("alike") | (F.col("last") - F.col("first") >= SHORT_CHAIN))
     )
-    chained = reliable_checkpoint(pairs.select("doc_id", "source_doc_id", _chains().asNondeterministic()("matches").alias("chains")).where("size(chains) > 0"))
-    needed = chained.select("doc_id").union(chained.select("source_doc_id")).distinct()
-    texts = only_documents(docs, needed).dropDuplicates(["doc_id"])
-    sources = texts.select(F.col("doc_id").alias("source_doc_id"), F.col("text").alias("source_text"))
-    both = chained.join(texts, "doc_id").join(sources, "source_doc_id")
-    aligned = both.select("doc_id", "source_doc_id", F.inline(_aligner(min_words, identity)("text", "source_text", "chains")))
+    pairs.select("doc_id", "source_doc_id", F.inline(_chains().asNondeterministic()("matches"))).write.parquet(f"{path}-chains")
+    chained = spark.read.parquet(f"{path}-chains")
+
+    sides = [chained.select(F.col(name).alias("doc_id"), F.struct(F.col(f"{side}_first").alias("first"), F.col(f"{side}_last").alias("last")).alias("blocks")) for name, side in (("doc_id", "own"), ("source_doc_id", "source"))]
+    wanted = sides[0].union(sides[1]).groupBy("doc_id").agg(F.collect_set("blocks").alias("wanted"))
+    texts = only_documents(distinct, wanted.select("doc_id")).dropDuplicates(["doc_id"])
+    texts.join(wanted, "doc_id").select("doc_id", F.inline(_stretches().asNondeterministic()("text", "wanted"))).write.parquet(f"{path}-stretches")
+    stretches = spark.read.parquet(f"{path}-stretches")
+    own = stretches.toDF("doc_id", "own_first", "own_last", "own_words")
+    source = stretches.toDF("source_doc_id", "source_first", "source_last", "source_words")
+    both = chained.join(own, ["doc_id", "own_first", "own_last"]).join(source, ["source_doc_id", "source_first", "source_last"])
+    aligned = both.select("doc_id", "source_doc_id", F.inline(_aligner(min_words, identity)("own_words", "own_first", "source_words", "source_first", "chains")))
     rest = [F.min_by(name, "source_doc_id").alias(name) for name in ("source_start_word", "source_n_words", "identity")]
     named = aligned.groupBy("doc_id", "start_word", "n_words").agg(F.min("source_doc_id").alias("source_doc_id"), *rest)
-    return named.select(aligned.columns)
+    start = F.lit(0)
+    whole = copies.select("doc_id", "source_doc_id", start.alias("start_word"), "n_words", start.alias("source_start_word"), F.col("n_words").alias("source_n_words"), F.lit(1.0).alias("identity"))
+    return named.select(aligned.columns).union(whole)
 
 
 def shared_passages_job(spark, base_dir: str) -> DataFrame:

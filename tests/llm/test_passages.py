@@ -49,6 +49,28 @@ def test_halves_in_smaller_documents_hide_no_passage(spark):
         assert found_in(spark, rows) == {(101, 100, 5, 60)}
 
 
+def test_edits_in_common_text_hide_no_passage(spark):
+    """A passage whose halves stand in 20 other documents each, with one word in eight changed."""
+    draw, rows, number = random.Random(9), [], 0
+    for case in range(100):
+        passage = words(draw, 60)
+        halves = [passage[:30], passage[30:]]
+        rows += [(number + i, words(draw, 20) + halves[i % 2] + words(draw, 20)) for i in range(40)]
+        edited = [w if n % 8 != case % 8 else "changed" for n, w in enumerate(passage)]
+        rows += [(number + 40, words(draw, 30) + passage + words(draw, 9)), (number + 41, words(draw, 20) + edited + words(draw, 9))]
+        number += 100
+    pairs = {f[:2] for f in found_in(spark, rows)}
+    assert sum((100 * case + 41, 100 * case + 40) in pairs for case in range(100)) >= 85
+
+
+def test_exact_copies_have_one_row_each(spark):
+    draw = random.Random(10)
+    passage = words(draw, 80)
+    text = words(draw, 20) + passage
+    rows = [(1, passage), (5, text), (6, text), (7, text), (8, ["short"]), (9, ["short"])]
+    assert found_in(spark, rows) == {(5, 1, 20, 80), (6, 5, 0, 100), (7, 5, 0, 100)}
+
+
 def test_short_passages_are_found_whatever_their_seeds(spark):
     """Fifty words each, exact or with one word in eight changed."""
     draw, rows = random.Random(6), []
