@@ -17,7 +17,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,7 @@ FEW = 16
 # Words beside a seed that are compared, by one bit each, before any text is read.
 BESIDE = 16
 SHORT_CHAIN = 8
+SLICE_ROWS = 128
 # Stretches of text begin and end at multiples of BLOCK words, so that documents that
 # share a passage ask for the same stretch of its source.
 BLOCK = 64
@@ -81,6 +84,14 @@ def _following_bits(hashes: np.ndarray) -> np.ndarray:
     return bits & ((1 << BESIDE) - 1)
 
 
+def _in_slices(rows: Iterable[list], kind: pa.DataType) -> pa.Array:
+    """An Arrow list column from an iterable, holding few rows as Python objects at a time."""
+    parts, rows = [pa.array([], pa.list_(kind))], iter(rows)
+    while part := list(islice(rows, SLICE_ROWS)):
+        parts.append(pa.array(part, pa.list_(kind)))
+    return pa.concat_arrays(parts)
+
+
 def _distinct_seeds():
     @arrow_udf("array<long>")
     def seeds(texts: pa.Array) -> pa.Array:
@@ -189,7 +200,7 @@ def _cut_at_gaps(chain: list[int], at: list[int], source_at: list[int]) -> list[
 
 
 def chain_matches(at: list[int], source_at: list[int]) -> list[list[int]]:
-    """Split matches into chains that run forward in both texts; returns their indices.
+    """Split distinct matches into chains that run forward in both texts; returns their indices.
 
     A chain scores one per match minus GAP_COST for each word between matches.
     Neighbours in a chain are at most LONGEST_GAP words apart in either text.
@@ -239,14 +250,17 @@ def _chains():
     chain = pa.struct([("at", pa.list_(pa.int32())), ("source_at", pa.list_(pa.int32()))])
     edges = [(name, pa.int32()) for name in ("own_first", "own_last", "source_first", "source_last")]
 
+    def chained(row: pa.Scalar) -> list[dict]:
+        found: dict[tuple[int, int], bool] = {}
+        for *place, alike in zip(*(row.values.field(name).to_pylist() for name in ("at", "source_at", "alike"))):
+            found[tuple(place)] = alike or found.get(tuple(place), False)
+        (at, source_at), alike = zip(*found), list(found.values())
+        kept = (c for c in chain_matches(at, source_at) if at[c[-1]] - at[c[0]] >= SHORT_CHAIN or any(alike[i] for i in c))
+        return neighbouring([([at[i] for i in c], [source_at[i] for i in c]) for c in kept])
+
     @arrow_udf(CHAINS)
     def chains(matches: pa.Array) -> pa.Array:
-        found = []
-        for row in matches:
-            at, source_at, alike = (row.values.field(name).to_pylist() for name in ("at", "source_at", "alike"))
-            kept = (c for c in chain_matches(at, source_at) if at[c[-1]] - at[c[0]] >= SHORT_CHAIN or any(alike[i] for i in c))
-            found.append(neighbouring([([at[i] for i in c], [source_at[i] for i in c]) for c in kept]))
-        return pa.array(found, pa.list_(pa.struct([*edges, ("chains", pa.list_(chain))])))
+        return _in_slices(map(chained, matches), pa.struct([*edges, ("chains", pa.list_(chain))]))
 
     return chains
 
@@ -254,13 +268,13 @@ def _chains():
 def _stretches():
     """Column function: the word hashes (32 bits each) of the wanted blocks of a text."""
 
+    def cut(text: pa.Scalar, ranges: pa.Scalar) -> list[dict]:
+        words = hash_words(pa.array([text.as_py()], pa.string()))[0].astype(np.uint32)
+        return [r | {"words": words[r["first"] * BLOCK : (r["last"] + 1) * BLOCK].tobytes()} for r in ranges.as_py()]
+
     @arrow_udf("array<struct<first: int, last: int, words: binary>>")
     def stretches(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        rows = []
-        for text, ranges in zip(texts, wanted.to_pylist()):
-            words = hash_words(pa.array([text.as_py()], pa.string()))[0].astype(np.uint32)
-            rows.append([r | {"words": words[r["first"] * BLOCK : (r["last"] + 1) * BLOCK].tobytes()} for r in ranges])
-        return pa.array(rows, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("words", pa.binary())])))
+        return _in_slices(map(cut, texts, wanted), pa.struct([("first", pa.int32()), ("last", pa.int32()), ("words", pa.binary())]))
 
     return stretches
 
@@ -275,6 +289,24 @@ def _equal_words(left: np.ndarray, right: np.ndarray) -> int:
     return int(best[-1])
 
 
+def equal_between(own: np.ndarray, source: np.ndarray, at: list[int], source_at: list[int]) -> list[int]:
+    """Equal words between each match of a chain and the next.
+
+    Stretches that are equal throughout, as most are, are told by one comparison for
+    the whole chain.
+    """
+    if len(at) < 2:
+        return []
+    starts, source_starts = np.array(at), np.array(source_at)
+    sizes, source_sizes = np.diff(starts), np.diff(source_starts)
+    shifted = np.arange(at[0], at[-1]) + np.repeat((source_starts - starts)[:-1], sizes)
+    same = own[at[0] : at[-1]] == source[np.minimum(shifted, len(source) - 1)]
+    equal = np.add.reduceat(same, starts[:-1] - at[0], dtype=np.int64)
+    for i in np.flatnonzero((equal < sizes) | (sizes != source_sizes)):
+        equal[i] = _equal_words(own[at[i] : at[i + 1]], source[source_at[i] : source_at[i + 1]])
+    return equal.tolist()
+
+
 def _extension(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
     """How far two stretches stay alike from their start, and how many words are equal.
 
@@ -291,19 +323,20 @@ def _extension(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
         reach, matching = reach + step, matching + int(equal[:step].sum())
 
 
-def align(own: np.ndarray, source: np.ndarray, at: list[int], source_at: list[int]) -> tuple[int, int, int, int, float]:
-    """Align one chain: start and length in both texts, and the share of equal words."""
+def align(own: np.ndarray, source: np.ndarray, at: list[int], source_at: list[int], between: list[int]) -> tuple[int, int, int, int, float]:
+    """Align one chain: start and length in both texts, and the share of equal words.
+
+    ``between`` is what ``equal_between`` gives for the chain.
+    """
     before, equal_before = _extension(own[: at[0]][::-1], source[: source_at[0]][::-1])
     after, equal_after = _extension(own[at[-1] :], source[source_at[-1] :])
-    equal = equal_before + equal_after
-    for i in range(len(at) - 1):
-        equal += _equal_words(own[at[i] : at[i + 1]], source[source_at[i] : source_at[i + 1]])
+    equal = equal_before + equal_after + sum(between)
     start, source_start = at[0] - before, source_at[0] - before
     size, source_size = at[-1] + after - start, source_at[-1] + after - source_start
     return start, size, source_start, source_size, equal / max(size, source_size, 1)
 
 
-def similar_parts(own: np.ndarray, source: np.ndarray, at: list[int], source_at: list[int]) -> list[tuple[int, int]]:
+def similar_parts(at: list[int], source_at: list[int], between: list[int]) -> list[tuple[int, int]]:
     """Cut a chain where the texts differ for longer than they were alike before.
 
     Returns the first and last match of each part.  Words count as in ``_extension``.
@@ -311,7 +344,7 @@ def similar_parts(own: np.ndarray, source: np.ndarray, at: list[int], source_at:
     parts, first, last, total, best = [], 0, 0, WIDTH, WIDTH
     for i in range(1, len(at)):
         size = max(at[i] - at[i - 1], source_at[i] - source_at[i - 1])
-        total += 4 * _equal_words(own[at[i - 1] : at[i]], source[source_at[i - 1] : source_at[i]]) - 3 * size
+        total += 4 * between[i - 1] - 3 * size
         if total <= 0:
             parts.append((first, last))
             first, last, total, best = i, i, WIDTH, WIDTH
@@ -327,10 +360,11 @@ def find_passages(own: np.ndarray, source: np.ndarray, chains: list[dict], min_w
         at, source_at = chain["at"], chain["source_at"]
         if seen[at[0]] and seen[at[-1]]:
             continue
-        for first, last in similar_parts(own, source, at, source_at):
+        between = equal_between(own, source, at, source_at)
+        for first, last in similar_parts(at, source_at, between):
             if seen[at[first]] and seen[at[last]]:
                 continue
-            passage = align(own, source, at[first : last + 1], source_at[first : last + 1])
+            passage = align(own, source, at[first : last + 1], source_at[first : last + 1], between[first:last])
             if passage[1] >= min_words and passage[4] >= identity:
                 found.append(passage)
                 seen[passage[0] : passage[0] + passage[1]] = True
@@ -338,20 +372,24 @@ def find_passages(own: np.ndarray, source: np.ndarray, chains: list[dict], min_w
 
 
 def _aligner(min_words: int, identity: float):
+    names = ["start_word", "n_words", "source_start_word", "source_n_words", "identity"]
+    kinds = [pa.int32()] * 4 + [pa.float64()]
+
+    def aligned(own: pa.Scalar, own_first: pa.Scalar, source: pa.Scalar, source_first: pa.Scalar, chains: pa.Scalar) -> list[dict]:
+        skipped, source_skipped = own_first.as_py() * BLOCK, source_first.as_py() * BLOCK
+        moved = [
+            {"at": (c["at"].values.to_numpy() - skipped).tolist(), "source_at": (c["source_at"].values.to_numpy() - source_skipped).tolist()}
+            for c in chains
+        ]
+        texts = (np.frombuffer(value.as_buffer(), dtype=np.uint32) for value in (own, source))
+        return [
+            dict(zip(names, (start + skipped, size, source_start + source_skipped, source_size, share)))
+            for start, size, source_start, source_size, share in find_passages(*texts, moved, min_words, identity)
+        ]
+
     @arrow_udf(PASSAGES)
-    def passages(own: pa.Array, own_first: pa.Array, source: pa.Array, source_first: pa.Array, found: pa.Array) -> pa.Array:
-        rows, names = [], ["start_word", "n_words", "source_start_word", "source_n_words", "identity"]
-        for *stretches, chains in zip(own, own_first, source, source_first, found.to_pylist()):
-            words, skipped, source_words, source_skipped = (value.as_py() for value in stretches)
-            skipped, source_skipped = skipped * BLOCK, source_skipped * BLOCK
-            moved = [{"at": [a - skipped for a in c["at"]], "source_at": [a - source_skipped for a in c["source_at"]]} for c in chains]
-            texts = (np.frombuffer(value, dtype=np.uint32) for value in (words, source_words))
-            rows.append([
-                dict(zip(names, (start + skipped, size, source_start + source_skipped, source_size, share)))
-                for start, size, source_start, source_size, share in find_passages(*texts, moved, min_words, identity)
-            ])
-        kinds = [pa.int32()] * 4 + [pa.float64()]
-        return pa.array(rows, pa.list_(pa.struct(list(zip(names, kinds)))))
+    def passages(own: pa.Array, own_first: pa.Array, source: pa.Array, source_first: pa.Array, chains: pa.Array) -> pa.Array:
+        return _in_slices(map(aligned, own, own_first, source, source_first, chains), pa.struct(list(zip(names, kinds))))
 
     return passages
 
@@ -386,9 +424,14 @@ def _matches(held: DataFrame, alike: Column) -> DataFrame:
 
 def _copies(docs: DataFrame, min_words: int) -> DataFrame:
     """Texts of ``min_words`` words or more that an earlier document has exactly."""
-    texts = docs.select("doc_id", "mark", F.length("text").alias("size"), F.regexp_count("text", F.lit(WORD)).alias("n_words"))
+    texts = docs.select("doc_id", "mark", F.length("text").alias("size"))
     first = texts.groupBy("mark", "size").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last")).where("source_doc_id < last")
-    return texts.join(first.drop("last"), ["mark", "size"]).where(f"doc_id > source_doc_id and n_words >= {int(min_words)}").drop("size").distinct()
+    # Words are counted once for all copies of a text.
+    counted = only_documents(docs, first.select(F.col("source_doc_id").alias("doc_id")).distinct()).select(
+        F.col("doc_id").alias("source_doc_id"), "mark", F.regexp_count("text", F.lit(WORD)).alias("n_words")
+    )
+    first = first.drop("last").join(counted.distinct(), ["source_doc_id", "mark"]).where(f"n_words >= {int(min_words)}")
+    return texts.join(first, ["mark", "size"]).where("doc_id > source_doc_id").drop("size").distinct()
 
 
 def shared_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.8) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from kosha.llm.passages import FEW, GAP_COST, align, chain_matches, shared_passages
+from kosha.llm.passages import FEW, GAP_COST, align, chain_matches, equal_between, shared_passages
 
 SCHEMA = "doc_id long, text string, at string"
 
@@ -115,4 +115,4 @@ def test_best_chain_equals_brute_force():
 
 def test_alignment_extends_to_the_edges():
     own, source = np.arange(100), np.concatenate((np.full(9, 500), np.arange(10, 80), np.full(9, 600)))
-    assert align(own, source, [30, 50], [29, 49]) == (10, 70, 9, 70, 1.0)
+    assert align(own, source, [30, 50], [29, 49], equal_between(own, source, [30, 50], [29, 49])) == (10, 70, 9, 70, 1.0)
