@@ -54,11 +54,13 @@ def embed_texts(df: DataFrame, embedder: Embedder, text_col: str = "content", ou
 
     Repeated texts (a popular phrase can be a large share of a log) are
     collapsed with a map-side combined ``distinct`` before the model runs,
-    then joined back; equal texts therefore always share one vector.
+    then joined back; equal texts therefore always share one vector.  The size
+    of the vectors cannot be told from that of the texts, so the join never
+    broadcasts them: they would pass through the driver.
     """
     texts = df.select(F.col(text_col).alias("_text")).distinct()
     vectors = texts.select("_text", embedder.embed(F.col("_text")).alias(out_col))
-    return df.join(vectors, df[text_col].eqNullSafe(vectors["_text"]), "inner").drop("_text")
+    return df.join(vectors.hint("merge"), df[text_col].eqNullSafe(vectors["_text"]), "inner").drop("_text")
 
 
 def embed_requests(log: DataFrame, embedder: Embedder, endpoint: str = "embed") -> DataFrame:
@@ -86,10 +88,11 @@ def embed_requests(log: DataFrame, embedder: Embedder, endpoint: str = "embed")
     )
 
 
-def embed_fragments(fragments: DataFrame, embedder: Embedder) -> DataFrame:
-    """``id, pos, model, embedding`` for every fragment."""
+def embed_fragments(fragments: DataFrame, embedder: Embedder, with_content: bool = False) -> DataFrame:
+    """``id, pos, model, embedding`` for every fragment, and its ``content`` if wanted."""
     embedded = embed_texts(fragments, embedder, "content", "embedding")
-    return embedded.select("id", "pos", F.lit(embedder.label).alias("model"), "embedding")
+    text = ["content"] if with_content else []
+    return embedded.select("id", "pos", F.lit(embedder.label).alias("model"), "embedding", *text)
 
 
 def paid_vectors(spark: SparkSession, store: str, model: str) -> DataFrame:
@@ -137,5 +140,5 @@ def embed_fragments_with_service(
     store = store or scratch_dir(spark, "paid-vectors")
     pay_for_texts(fragments.select(F.col("content").alias("_text")), embedder, store, max_concurrency)
     hashed = fragments.withColumn("text_hash", F.sha2(F.coalesce("content", F.lit("")), 256))
-    joined = hashed.join(paid_vectors(spark, store, embedder.label), "text_hash")
+    joined = hashed.join(paid_vectors(spark, store, embedder.label).hint("merge"), "text_hash")
     return joined.select("id", "pos", F.lit(embedder.label).alias("model"), "embedding")

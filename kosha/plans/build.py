@@ -76,9 +76,7 @@ def build_fragment_embeddings(
     fragments = fragments_to_embed(entries, n, seed)
     report = report_cost(fragments, embedder)
     stored_path = f"{out_dir}/embeddings"
-    embedded = embed_fragments(fragments, embedder)
-    if dump_content:
-        embedded = embedded.join(fragments.select("id", "pos", "content"), ["id", "pos"], "inner")
+    embedded = embed_fragments(fragments, embedder, with_content=dump_content)
     embedded.write.mode("errorifexists").parquet(stored_path)
     stored = spark.read.parquet(stored_path)
     dump_path = f"{out_dir}/{dump_name(embedder.label, run_date)}"

@@ -16,7 +16,7 @@ from kosha.functions.embedding import (
     RemoteEmbedder,
     TransientServiceError,
 )
-from kosha.operators.embed import embed_requests, estimate_cost, sample_fragments
+from kosha.operators.embed import embed_requests, embed_texts, estimate_cost, sample_fragments
 from kosha.operators.similarity import SearchConfig
 from kosha.operators.text import clean_definitions
 from kosha.plans import build
@@ -43,6 +43,13 @@ def test_hashing_model_properties(spark):
     assert [rows[i].n for i in range(len(texts))] == [3, 3, 4, 4, 2, 2, 2, 3]
 
 
+def test_vectors_are_never_broadcast(spark):
+    texts = spark.sql("select * from values (1, 'light'), (2, 'light'), (3, null) as t(id, content)")
+    embedded = embed_texts(texts, MODEL)
+    assert "Broadcast" not in embedded._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: any(r.embedding) for r in embedded.collect()} == {1: True, 2: True, 3: False}
+
+
 def test_cost_matches_the_price(spark):
     frags = spark.createDataFrame([(1, 0, " ".join(["w"] * 2498))], "id bigint, pos int, content string")
     row = estimate_cost(frags, MODEL).first()
