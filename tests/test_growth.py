@@ -21,6 +21,28 @@ ENTRIES = "id long, content string, lang string, phones array<string>, guid stri
 RELATIONS = "id long, from_id long, to_id long, types array<string>"
 
 
+def test_siblings_are_listed_once_per_headword(spark, monkeypatch):
+    written = []
+
+    def counted(df):
+        stored = reliable_checkpoint(df)
+        written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(ranking, "reliable_checkpoint", counted)
+    entries, relations = one_headword(spark, 40)
+    scores = {(q, 7): 0.5 for q in range(30)} | {(0, 9): -1.0, (0, 3): -1.0000000000000002}
+    hits = spark.createDataFrame([(q, d, s) for (q, d), s in scores.items()], "query_id long, entry_id long, relatedness double")
+    rows = flat_results(hits, entries, relations, include_siblings=True).collect()
+    expected = set()
+    for q in range(30):
+        scored = sorted((-scores.get((q, d), -1.0), 100 + d, "main" if (q, d) in scores else "other") for d in range(1, 41))
+        expected |= {(q, rank, relation, kind, -s) for rank, (s, relation, kind) in enumerate(scored, 1)}
+    assert len(rows) == 1200
+    assert {(r.query_id, r.result_rank, r.relation_id, r.result_type, r.relatedness) for r in rows} == expected
+    assert max(written) <= 40
+
+
 def test_a_block_of_vectors_is_scored_in_little_memory():
     rng = np.random.default_rng(0)
 
