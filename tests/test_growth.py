@@ -43,6 +43,25 @@ def test_siblings_are_listed_once_per_headword(spark, monkeypatch):
     assert max(written) <= 40
 
 
+def test_requests_with_one_text_are_answered_by_many_tasks(spark):
+    model = HashingEmbedder(dim=384)
+    entries, relations = one_headword(spark, 1)
+    vectors = spark.createDataFrame([(1, 1, "light")], "id long, entry_id long, content string")
+    vectors = vectors.select("id", "entry_id", model.embed(F.col("content")).alias("embedding"))
+    requests = spark.range(60_000).select(F.col("id").alias("query_id"), F.lit("light").alias("text"))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        answers = semantic_search(requests, Dictionary(entries, relations, vectors), model)
+        tasks = answers.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(row["count"] for row in tasks) == 60_000 and len(tasks) > 1
+
+
 def test_a_block_of_vectors_is_scored_in_little_memory():
     rng = np.random.default_rng(0)
 
