@@ -16,6 +16,9 @@ from kosha.session import scratch_dir
 # estimate applies it whichever model is chosen.
 PRICE_PER_1000_TOKENS = 0.0001
 
+# Most rounds in which texts are sent to a hosted service.
+PAID_ROUNDS = 64
+
 
 def sample_fragments(fragments: DataFrame, n: int | None, seed: int = 0) -> DataFrame:
     """Exactly ``min(n, count)`` fragments drawn without replacement.
@@ -111,18 +114,23 @@ def paid_vectors(spark: SparkSession, store: str, model: str) -> DataFrame:
 def pay_for_texts(texts: DataFrame, embedder: RemoteEmbedder, store: str, max_concurrency: int = 5) -> None:
     """Send the service every ``_text`` that ``store`` has no vector for, and store its answers.
 
-    The texts go in rounds of ``max_concurrency`` tasks with about one request
-    each, and every round is stored before the next begins.  A lost task repeats
-    its own request, and a run that is broken off is taken up where it stopped.
+    The texts go in rounds of ``max_concurrency`` tasks, and every round is stored
+    before the next begins.  A task sends about one request, or more when
+    ``PAID_ROUNDS`` rounds would not be enough.  A lost task repeats only its own
+    requests, and a run that is broken off is taken up where it stopped.
     """
     spark = texts.sparkSession
     hashed = texts.select("_text", F.sha2(F.coalesce("_text", F.lit("")), 256).alias("text_hash")).dropDuplicates(["text_hash"])
     path = scratch_dir(spark, "unpaid-texts")
-    hashed.join(paid_vectors(spark, store, embedder.label).select("text_hash"), "text_hash", "left_anti").write.parquet(path)
-    unpaid = spark.read.parquet(path)
-    rounds = math.ceil(unpaid.count() / (max_concurrency * embedder.batch_size))
+    unpaid = hashed.join(paid_vectors(spark, store, embedder.label).select("text_hash"), "text_hash", "left_anti")
+    # A folder for each part, so that a round reads no other texts than its own.
+    parts = unpaid.withColumn("part", F.pmod(F.xxhash64("text_hash"), F.lit(PAID_ROUNDS)).cast("int"))
+    parts.repartition(PAID_ROUNDS, "part").write.partitionBy("part").parquet(path)
+    unpaid = spark.read.schema("_text string, text_hash string, part int").parquet(path)
+    rounds = min(PAID_ROUNDS, math.ceil(unpaid.count() / (max_concurrency * embedder.batch_size)))
     for number in range(rounds):
-        part = unpaid.where(F.pmod(F.xxhash64("text_hash"), F.lit(rounds)) == number).repartition(max_concurrency)
+        first, end = number * PAID_ROUNDS // rounds, (number + 1) * PAID_ROUNDS // rounds
+        part = unpaid.where((F.col("part") >= first) & (F.col("part") < end)).repartition(max_concurrency)
         answers = part.select("text_hash", embedder.embed(F.col("_text")).alias("embedding"), F.lit(embedder.label).alias("model"))
         answers.write.mode("append").partitionBy("model").parquet(store)
 

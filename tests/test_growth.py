@@ -21,6 +21,13 @@ ENTRIES = "id long, content string, lang string, phones array<string>, guid stri
 RELATIONS = "id long, from_id long, to_id long, types array<string>"
 
 
+def one_headword(spark, definitions):
+    """Headword 0 with definitions 1, 2, ... through relations 101, 102, ..."""
+    entries = [(i, f"entry {i}", "english", [], f"g{i}") for i in range(definitions + 1)]
+    relations = [(100 + i, 0, i, ["noun"]) for i in range(1, definitions + 1)]
+    return spark.createDataFrame(entries, ENTRIES), spark.createDataFrame(relations, RELATIONS)
+
+
 def test_siblings_are_listed_once_per_headword(spark, monkeypatch):
     written = []
 
@@ -78,3 +85,20 @@ def test_a_block_of_vectors_is_scored_in_little_memory():
     tracemalloc.stop()
     assert found.num_rows == 100_000
     assert peak < 100 << 20, peak
+
+
+def test_paid_rounds_are_bounded(spark, tmp_path):
+    def service():
+        class Service:
+            """A made-up service: every text gets the same vector."""
+
+            def embed(self, texts):
+                return [{"index": i, "embedding": [1.0, 1.0]} for i in range(len(texts))]
+
+        return Service()
+
+    embedder = RemoteEmbedder(service, "remote::made-up", 2, batch_size=1)
+    fragments = spark.range(160).selectExpr("id", "0 as pos", "concat('text ', id) as content")
+    assert embed_fragments_with_service(fragments, embedder, 1, str(tmp_path)).count() == 160
+    files = [name for _, _, names in os.walk(tmp_path) for name in names if name.endswith(".parquet")]
+    assert len(files) <= 64  # one for each round
