@@ -17,7 +17,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import islice
 
@@ -44,6 +44,8 @@ FEW = 16
 BESIDE = 16
 SHORT_CHAIN = 8
 SLICE_ROWS = 128
+# Chains of a single match that are compared at once.
+SINGLE_MATCHES = 4096
 # Stretches of text begin and end at multiples of BLOCK words, so that documents that
 # share a passage ask for the same stretch of its source.
 BLOCK = 64
@@ -246,13 +248,22 @@ def neighbouring(chains: list[tuple[list[int], list[int]]]) -> list[dict]:
     return groups
 
 
+def _packed_match() -> Column:
+    """A match as one number, which takes less room and time to collect than a struct."""
+    at, source_at, alike = (F.col(name).cast("long") for name in ("at", "source_at", "alike"))
+    return F.shiftleft(at, 32).bitwiseOR(F.shiftleft(source_at, 1)).bitwiseOR(alike)
+
+
 def _chains():
+    """Column function: the chains of the matches that ``_packed_match`` gives."""
     chain = pa.struct([("at", pa.list_(pa.int32())), ("source_at", pa.list_(pa.int32()))])
     edges = [(name, pa.int32()) for name in ("own_first", "own_last", "source_first", "source_last")]
 
     def chained(row: pa.Scalar) -> list[dict]:
         found: dict[tuple[int, int], bool] = {}
-        for *place, alike in zip(*(row.values.field(name).to_pylist() for name in ("at", "source_at", "alike"))):
+        # In order, so that equally good chains are told apart alike in every run.
+        packed = np.sort(row.values.to_numpy())
+        for *place, alike in zip((packed >> 32).tolist(), (packed >> 1 & 0x7FFFFFFF).tolist(), (packed & 1).tolist()):
             found[tuple(place)] = alike or found.get(tuple(place), False)
         (at, source_at), alike = zip(*found), list(found.values())
         kept = (c for c in chain_matches(at, source_at) if at[c[-1]] - at[c[0]] >= SHORT_CHAIN or any(alike[i] for i in c))
@@ -268,13 +279,17 @@ def _chains():
 def _stretches():
     """Column function: the word hashes (32 bits each) of the wanted blocks of a text."""
 
-    def cut(text: pa.Scalar, ranges: pa.Scalar) -> list[dict]:
-        words = hash_words(pa.array([text.as_py()], pa.string()))[0].astype(np.uint32)
-        return [r | {"words": words[r["first"] * BLOCK : (r["last"] + 1) * BLOCK].tobytes()} for r in ranges.as_py()]
+    def cut(texts: pa.Array, wanted: pa.Array) -> Iterator[list[dict]]:
+        ranges = iter(wanted)
+        for part in text_slices(texts):
+            hashes, bounds = hash_words(part)
+            for start, end in zip(bounds, bounds[1:]):
+                words = hashes[start:end].astype(np.uint32)
+                yield [r | {"words": words[r["first"] * BLOCK : (r["last"] + 1) * BLOCK].tobytes()} for r in next(ranges).as_py()]
 
     @arrow_udf("array<struct<first: int, last: int, words: binary>>")
     def stretches(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        return _in_slices(map(cut, texts, wanted), pa.struct([("first", pa.int32()), ("last", pa.int32()), ("words", pa.binary())]))
+        return _in_slices(cut(texts, wanted), pa.struct([("first", pa.int32()), ("last", pa.int32()), ("words", pa.binary())]))
 
     return stretches
 
@@ -283,10 +298,15 @@ def _equal_words(left: np.ndarray, right: np.ndarray) -> int:
     """Length of the longest common subsequence of two short stretches."""
     if len(left) == len(right) and (left == right).all():
         return len(left)
-    best = np.zeros(len(right) + 1, dtype=np.int64)
-    for word in left:
-        best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + (right == word)))
-    return int(best[-1])
+    # One bit for each word of the left; a bit is cleared where the subsequence grows.
+    places: dict[int, int] = {}
+    for i, word in enumerate(left.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every = free = (1 << len(left)) - 1
+    for word in right.tolist():
+        hit = free & places.get(word, 0)
+        free = (free + hit | free - hit) & every
+    return len(left) - free.bit_count()
 
 
 def equal_between(own: np.ndarray, source: np.ndarray, at: list[int], source_at: list[int]) -> list[int]:
@@ -323,6 +343,51 @@ def _extension(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
         reach, matching = reach + step, matching + int(equal[:step].sum())
 
 
+def _reach(own: np.ndarray, source: np.ndarray, at: np.ndarray, source_at: np.ndarray, left: np.ndarray, step: int, enough: int) -> np.ndarray:
+    """How far ``_extension`` comes from many pairs of places; it may stop at ``enough`` words.
+
+    ``left`` is the number of words from each pair of places on, and ``step`` the direction.
+    """
+    reach, active = np.zeros(len(at), dtype=np.int64), np.arange(len(at))
+    while len(active):
+        away = reach[active, None] + np.arange(MARGIN)
+        inside = away < left[active, None]
+        away = np.where(inside, away, 0) * step
+        equal = (own[at[active, None] + away] == source[source_at[active, None] + away]) & inside
+        gain = np.cumsum(np.where(equal, np.int16(1), np.int16(-3)), axis=1, dtype=np.int16)
+        further = gain.max(axis=1) > 0
+        active = active[further]
+        reach[active] += gain[further].argmax(axis=1) + 1
+        active = active[reach[active] < enough]
+    return reach
+
+
+def without_short(own: pa.Array, source: pa.Array, moved: np.ndarray, source_moved: np.ndarray, chains: pa.Array, min_words: int) -> pa.Array:
+    """Drop chains of a single match that don't reach ``min_words`` words, as most don't.
+
+    ``own`` and ``source`` have the words of a stretch in each row, and ``moved`` and
+    ``source_moved`` the places where these stretches begin.
+    """
+    flat, sizes = chains.flatten(), chains.value_lengths().to_numpy()
+    row = np.repeat(np.arange(len(chains)), sizes)
+    single = np.flatnonzero(flat.field("at").value_lengths().to_numpy() == 1)
+    kept = np.ones(len(flat), dtype=bool)
+    for lo in range(0, len(single), SINGLE_MATCHES):
+        some = single[lo : lo + SINGLE_MATCHES]
+        sides = []
+        for words, skipped, name in ((own, moved, "at"), (source, source_moved, "source_at")):
+            ends = np.frombuffer(words.buffers()[1], dtype=np.int32)[words.offset :][: len(words) + 1] // 4
+            place = flat.field(name).take(pa.array(some)).flatten().to_numpy() - skipped[row[some]]
+            start = ends[row[some]].astype(np.int64)
+            sides.append((np.frombuffer(words.buffers()[2], dtype=np.uint32), start + place, place, ends[row[some] + 1] - start - place))
+        (own_words, at, before, after), (source_words, source_at, source_before, source_after) = sides
+        reach = _reach(own_words, source_words, at, source_at, np.minimum(after, source_after), 1, min_words)
+        reach += _reach(own_words, source_words, at - 1, source_at - 1, np.minimum(before, source_before), -1, min_words)
+        kept[some] = reach >= min_words
+    ends = np.concatenate(([0], np.cumsum(np.bincount(row[kept], minlength=len(chains)))))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat.filter(pa.array(kept)))
+
+
 def align(own: np.ndarray, source: np.ndarray, at: list[int], source_at: list[int], between: list[int]) -> tuple[int, int, int, int, float]:
     """Align one chain: start and length in both texts, and the share of equal words.
 
@@ -376,6 +441,8 @@ def _aligner(min_words: int, identity: float):
     kinds = [pa.int32()] * 4 + [pa.float64()]
 
     def aligned(own: pa.Scalar, own_first: pa.Scalar, source: pa.Scalar, source_first: pa.Scalar, chains: pa.Scalar) -> list[dict]:
+        if not len(chains):
+            return []
         skipped, source_skipped = own_first.as_py() * BLOCK, source_first.as_py() * BLOCK
         moved = [
             {"at": (c["at"].values.to_numpy() - skipped).tolist(), "source_at": (c["source_at"].values.to_numpy() - source_skipped).tolist()}
@@ -389,6 +456,8 @@ def _aligner(min_words: int, identity: float):
 
     @arrow_udf(PASSAGES)
     def passages(own: pa.Array, own_first: pa.Array, source: pa.Array, source_first: pa.Array, chains: pa.Array) -> pa.Array:
+        moved, source_moved = (first.to_numpy().astype(np.int64) * BLOCK for first in (own_first, source_first))
+        chains = without_short(own, source, moved, source_moved, chains, min_words)
         return _in_slices(map(aligned, own, own_first, source, source_first, chains), pa.struct(list(zip(names, kinds))))
 
     return passages
@@ -474,7 +543,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, identity: float = 0.8)
     # A document has at most FEW matches for each of its seeds and links.
     pairs = (
         matches.groupBy("doc_id", "source_doc_id")
-        .agg(F.collect_set(F.struct("at", "source_at", "alike")).alias("matches"), F.min("at").alias("first"), F.max("at").alias("last"), F.max("alike").alias("alike"))
+        .agg(F.collect_set(_packed_match()).alias("matches"), F.min("at").alias("first"), F.max("at").alias("last"), F.max("alike").alias("alike"))
         .where(F.col("alike") | (F.col("last") - F.col("first") >= SHORT_CHAIN))
     )
     pairs.select("doc_id", "source_doc_id", F.inline(_chains().asNondeterministic()("matches"))).write.parquet(f"{path}-chains")

@@ -4,7 +4,9 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from kosha.llm import passages
 from kosha.llm.passages import FEW, GAP_COST, align, chain_matches, equal_between, shared_passages
 
 SCHEMA = "doc_id long, text string, at string"
@@ -116,3 +118,28 @@ def test_best_chain_equals_brute_force():
 def test_alignment_extends_to_the_edges():
     own, source = np.arange(100), np.concatenate((np.full(9, 500), np.arange(10, 80), np.full(9, 600)))
     assert align(own, source, [30, 50], [29, 49], equal_between(own, source, [30, 50], [29, 49])) == (10, 70, 9, 70, 1.0)
+
+
+def test_short_matches_are_not_aligned_one_by_one(spark, monkeypatch):
+    calls = []
+
+    def counted(*args):
+        calls.append(args)
+        return find_passages(*args)
+
+    find_passages = passages.find_passages
+    monkeypatch.setattr(passages, "find_passages", counted)
+    rng = np.random.default_rng(0)
+    own = rng.integers(0, 1 << 32, (300, 192), dtype=np.uint32)
+    source = rng.integers(0, 1 << 32, (300, 192), dtype=np.uint32)
+    source[:, 90:103] = own[:, 70:83]
+    source[7, 50:180] = own[7, 30:160]
+    first = pa.array([2] * 300, pa.int32())
+    chain = pa.list_(pa.struct([("at", pa.list_(pa.int32())), ("source_at", pa.list_(pa.int32()))]))
+    chains = pa.array([[{"at": [128 + 72], "source_at": [128 + 92]}]] * 300, chain)
+    words = [pa.array([row.tobytes() for row in side], pa.binary()) for side in (own, source)]
+    found = passages._aligner(50, 0.8).func(words[0], first, words[1], first, chains).to_pylist()
+    assert [i for i, row in enumerate(found) if row] == [7] and len(calls) == 1
+    assert found[7] == [
+        {"start_word": 158, "n_words": 130, "source_start_word": 178, "source_n_words": 130, "identity": 1.0}
+    ]
