@@ -13,6 +13,7 @@ from kosha.operators import ranking
 from kosha.operators.embed import embed_fragments_with_service
 from kosha.operators.search import flat_results
 from kosha.operators.similarity import SearchConfig, _blocked_kernel
+from kosha.plans import search
 from kosha.plans.search import semantic_search
 from kosha.session import reliable_checkpoint
 from kosha.sources.tables import Dictionary
@@ -69,6 +70,28 @@ def test_requests_with_one_text_are_answered_by_many_tasks(spark):
     assert sum(row["count"] for row in tasks) == 60_000 and len(tasks) > 1
 
 
+def test_texts_with_equal_vectors_are_searched_once(spark, monkeypatch):
+    searched = []
+
+    def counted(probes, *args):
+        searched.append(probes.count())
+        return knn_join(probes, *args)
+
+    knn_join = search.knn_join
+    monkeypatch.setattr(search, "knn_join", counted)
+    model = HashingEmbedder(dim=384)
+    entries, relations = one_headword(spark, 1)
+    vectors = spark.createDataFrame([(1, 1, "red light")], "id long, entry_id long, content string")
+    vectors = vectors.select("id", "entry_id", model.embed(F.col("content")).alias("embedding"))
+    texts = ["red light", "light red", " Red  light", "light", "red light", "?", "!"]
+    requests = spark.createDataFrame(list(enumerate(texts)), "query_id long, text string")
+    answers = semantic_search(requests, Dictionary(entries, relations, vectors), model).collect()
+    scores = {row.query_id: row.relations[0].relatedness for row in answers}
+    assert len(answers) == 5 and set(scores) == {0, 1, 2, 3, 4}
+    assert scores[0] == scores[1] == scores[2] == scores[4] > scores[3]
+    assert searched == [2]
+
+
 def test_a_block_of_vectors_is_scored_in_little_memory():
     rng = np.random.default_rng(0)
 
